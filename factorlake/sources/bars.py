@@ -18,6 +18,9 @@ from factorlake.functions.dates import ymd_date
 _LANDED_MEASURES = ("open", "high", "low", "close", "change", "pct_chg", "vol", "amount",
                     "turnover_rate", "batch_id")
 
+# Decimal type used to round landed doubles by their decimal value.
+_EXACT = "decimal(38,10)"
+
 CLEAN_BAR_COLUMNS = ("code", "exchange", "date", "open", "high", "low", "close", "Price_change",
                      "P_change", "volume", "amount", "turnoverratio", "batch_id")
 
@@ -27,6 +30,9 @@ def normalize_bar_columns(rows: DataFrame) -> DataFrame:
 
     ``amount`` arrives in thousand CNY and is stored in ten-thousand CNY,
     rounded half to even to 2 places; ``vol`` becomes a whole ``volume``.
+    Both are rounded as decimals, so a value that is exactly half way in
+    decimal (``19347.45 / 10``) rounds to even rather than by the binary
+    error of the double.
     """
     return rows.select(
         six_digits("ts_code").alias("code"),
@@ -35,8 +41,8 @@ def normalize_bar_columns(rows: DataFrame) -> DataFrame:
         "open", "high", "low", "close",
         F.col("change").alias("Price_change"),
         F.col("pct_chg").alias("P_change"),
-        F.bround("vol", 0).cast("long").alias("volume"),
-        F.bround(F.col("amount") / 10, 2).alias("amount"),
+        F.bround(F.col("vol").cast(_EXACT), 0).cast("long").alias("volume"),
+        F.bround(F.col("amount").cast(_EXACT) / 10, 2).cast("double").alias("amount"),
         F.col("turnover_rate").alias("turnoverratio"),
         "batch_id",
         "ts_code",
