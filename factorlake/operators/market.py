@@ -67,16 +67,24 @@ def market_liquidity(bars: DataFrame, company_count: F.Column, k: int = 100,
     ``stk_fluidity0`` the share of the ``k`` largest amounts, rounded half to
     even to 4 places; ``stk_fluidity1`` the number of bars with amount at or
     below ``illiquid_limit`` over ``company_count`` (all companies, trading
-    that day or not).  The top-k is a per-date ``row_number`` filter, which
-    Spark plans as a group limit before the final sort.
+    that day or not).
+
+    Totals are plain grouped aggregates (partial aggregation before the
+    shuffle).  The top ``k`` is a ``row_number <= k`` filter, which Spark
+    plans as a group limit applied on each partition before the shuffle, so
+    at most ``k`` rows per date and partition travel, however large a day's
+    cross-section is.  The two per-date results are calendar-sized.
     """
-    day = Window.partitionBy("date").orderBy(F.col("amount").desc())
-    ranked = bars.select("date", "amount", F.row_number().over(day).alias("_rn"))
-    return ranked.groupBy("date").agg(
+    totals = bars.groupBy("date").agg(
         F.sum("amount").alias("mkt_amount"),
-        F.bround(F.try_divide(F.sum(F.when(F.col("_rn") <= k, F.col("amount"))), F.sum("amount")), 4)
-        .alias("stk_fluidity0"),
-        F.try_divide(F.count_if(F.col("amount") <= illiquid_limit), company_count).alias("stk_fluidity1"),
+        F.count_if(F.col("amount") <= illiquid_limit).alias("_illiquid"))
+    day = Window.partitionBy("date").orderBy(F.col("amount").desc())
+    top = (bars.select("date", "amount", F.row_number().over(day).alias("_rn"))
+           .where(F.col("_rn") <= k).groupBy("date").agg(F.sum("amount").alias("_top")))
+    return totals.join(top, "date", "left").select(
+        "date", "mkt_amount",
+        F.bround(F.try_divide(F.col("_top"), F.col("mkt_amount")), 4).alias("stk_fluidity0"),
+        F.try_divide(F.col("_illiquid"), company_count).alias("stk_fluidity1"),
     )
 
 

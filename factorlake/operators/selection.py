@@ -136,20 +136,22 @@ def rotate_pools(picks: DataFrame, start: DataFrame | None = None) -> DataFrame:
     one row per period with a map pruned to picked codes.
     """
     periods = _pool_periods(picks)
+    def by_date(a, b):
+        return F.when(a["select_dt"] < b["select_dt"], -1).when(a["select_dt"] > b["select_dt"], 1).otherwise(0)
+
     per = periods.groupBy("remarks").agg(F.array_sort(F.collect_list(F.struct(
-        "select_dt", "start_dt", "end_dt", "select_code", "held_prob"))).alias("ps"))
+        "select_dt", "start_dt", "end_dt", "select_code", "held_prob")), by_date).alias("ps"))
     if start is not None:
         per = per.join(start.select("remarks", "pool"), "remarks", "left")
     else:
         per = per.withColumn("pool", F.lit(None).cast("array<string>"))
-    zero = F.struct(F.col("pool").alias("pool"),
-                    F.array().cast("array<array<string>>").alias("pools"))
 
-    def merge(acc, p):
-        nxt = rotation_step(acc["pool"], p["select_code"], p["held_prob"])
-        return F.struct(nxt.alias("pool"), F.array_append(acc["pools"], nxt).alias("pools"))
+    def merge(pools, p):
+        current = F.when(F.size(pools) == 0, F.col("pool")).otherwise(F.element_at(pools, -1))
+        return F.array_append(pools, rotation_step(current, p["select_code"], p["held_prob"]))
 
-    folded = per.select("remarks", "ps", F.aggregate("ps", zero, merge)["pools"].alias("pools"))
+    zero = F.array().cast("array<array<string>>")
+    folded = per.select("remarks", "ps", F.aggregate("ps", zero, merge).alias("pools"))
     zipped = folded.select("remarks", F.explode(F.arrays_zip("ps", "pools")).alias("z"))
     return zipped.select("remarks", "z.ps.select_dt", "z.ps.start_dt", "z.ps.end_dt",
                          F.col("z.pools").alias("select_code"))
