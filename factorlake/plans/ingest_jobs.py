@@ -22,6 +22,8 @@ from factorlake.sources import sentiment as sent
 from factorlake.sources.benchmarks import load_benchmarks as _benchmarks
 from factorlake.sources.calendar import trading_days
 from factorlake.sources.sinks import BY_CODE_COLUMNS, write_by_code
+from factorlake.sources.bars import CLEAN_BARS_SQL
+from factorlake.sources.statements import METRICS
 from factorlake.sources.statements import consolidate_statements as _consolidate
 
 
@@ -163,3 +165,165 @@ def fill_suspensions(spark: SparkSession, root: str) -> DataFrame:
     t = tables(spark, root)
     delisted = t.companies.where(F.col("list_status") == "D").select("ts_code")
     return panel.fill_suspensions(bars_of(spark, root), trading_days(t.trade_calendar), delisted)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+_TRIM = r"regexp_replace({}, '^\s+|\s+$', '', 'g')"
+_YMD = "try_strptime({}, '%Y%m%d')::DATE"
+
+LOAD_DAILY_BARS_SQL = f"""
+SELECT code, exchange, date, open, high, low, close, Price_change, P_change, volume, amount,
+       turnoverratio, batch_id
+FROM ({CLEAN_BARS_SQL})
+"""
+
+LOAD_BENCHMARKS_SQL = f"""
+SELECT index_code AS index_name, {_YMD.format('trade_date')} AS date,
+       pct_chg / 100 AS returns_mkt, close AS close_mkt
+FROM index_bars
+"""
+
+LOAD_MEMBERSHIP_SQL = f"""
+SELECT DISTINCT index_code AS index_name, {_YMD.format('trade_date')} AS date,
+       split_part(con_code, '.', 1) AS code
+FROM index_weights
+"""
+
+LOAD_COMPANY_MASTER_SQL = f"""
+SELECT symbol AS code, split_part(ts_code, '.', 2) AS exchange, name,
+       {_TRIM.format('fullname')} AS fullname, industry, area,
+       {_YMD.format('list_date')} AS list_date, {_YMD.format('delist_date')} AS delist_date,
+       list_status = 'D' AS delisted, list_status = 'P' AS paused,
+       coalesce(starts_with(name, '*ST'), false) AS risk_warned
+FROM companies
+"""
+
+LOAD_BLACKLIST_SQL = f"""
+SELECT {_TRIM.format('code_field')} AS code, min({_YMD.format('added_on')}) AS first_added
+FROM blocked_codes GROUP BY 1
+"""
+
+_METRIC = ("CASE WHEN isnan(TRY_CAST(trim({0}) AS DOUBLE)) OR isinf(TRY_CAST(trim({0}) AS DOUBLE)) THEN NULL "
+           "ELSE TRY_CAST(trim({0}) AS DOUBLE) END AS {0}")
+
+CONSOLIDATE_STATEMENTS_SQL = """
+WITH r AS (
+  SELECT DISTINCT lpad(trim(code), 6, '0') AS code, year, quarter,
+    coalesce(
+      try_strptime(CAST(CASE WHEN quarter = 4 THEN year + 1 ELSE year END AS VARCHAR) || '-' || trim(report_date),
+                   '%Y-%m-%d')::DATE,
+      CASE quarter WHEN 1 THEN make_date(year, 4, 15) WHEN 2 THEN make_date(year, 8, 31)
+                   WHEN 3 THEN make_date(year, 10, 31) ELSE make_date(year + 1, 4, 30) END) AS report_date
+  FROM report_dates),
+s AS (
+  SELECT lpad(trim(code), 6, '0') AS code, year, quarter, """ + ", ".join(_METRIC.format(m) for m in METRICS) + """
+  FROM fin_statements)
+SELECT r.code, r.report_date, """ + ", ".join(f"avg(s.{m}) AS {m}" for m in METRICS) + """
+FROM r LEFT JOIN s ON s.code = r.code AND s.year = r.year AND s.quarter = r.quarter
+GROUP BY r.code, r.report_date
+"""
+
+MEMBER_NAMES_SQL = f"""
+SELECT DISTINCT {_TRIM.format('fullname')} AS name_key, split_part(ts_code, '.', 1) AS code
+FROM companies WHERE fullname IS NOT NULL AND ts_code IN (SELECT con_code FROM index_weights)
+"""
+
+PAYLOAD_TOTALS_SQL = f"""
+SELECT payload_id, {_TRIM.format('fullname')} AS name_key, min(fetched_at) AS fetched_at,
+       try_strptime(event_date, '%Y-%m-%d')::DATE AS date,
+       round_even(sum(grade)::DECIMAL(38, 10), 4)::DOUBLE AS total
+FROM news_events
+WHERE obj_present AND try_strptime(event_date, '%Y-%m-%d') IS NOT NULL
+GROUP BY payload_id, name_key, date
+"""
+
+LOAD_SENTIMENT_SQL = f"""
+WITH t AS ({PAYLOAD_TOTALS_SQL}), m AS ({MEMBER_NAMES_SQL}),
+d AS (SELECT DISTINCT m.code, t.date, t.total FROM t JOIN m USING (name_key))
+SELECT code, date, avg(total) AS grades FROM d GROUP BY code, date
+"""
+
+INGEST_AUDIT_SQL = f"""
+WITH p AS (SELECT max(landed_at::DATE) AS d FROM daily_bars),
+b AS (SELECT ts_code, {_YMD.format('trade_date')} AS date, landed_at::DATE AS ld FROM daily_bars),
+s AS (SELECT ts_code, max(CASE WHEN ld < (SELECT d FROM p) THEN date END) AS prior_last,
+             count(CASE WHEN ld = (SELECT d FROM p) THEN 1 END) AS landed
+      FROM b GROUP BY ts_code),
+n AS (SELECT s.ts_code, count(DISTINCT b.date) AS new_days
+      FROM b JOIN s USING (ts_code)
+      WHERE b.ld = (SELECT d FROM p) AND (s.prior_last IS NULL OR b.date > s.prior_last)
+      GROUP BY s.ts_code),
+c AS (SELECT ts_code, symbol AS code FROM companies
+      WHERE {_YMD.format('list_date')} <= (SELECT d FROM p)
+        AND (delist_date IS NULL OR {_YMD.format('delist_date')} >= (SELECT d FROM p)))
+SELECT c.code, s.prior_last,
+       CASE WHEN coalesce(s.landed, 0) = 0 THEN 'no_data'
+            WHEN coalesce(n.new_days, 0) > 0 THEN 'appended' ELSE 'up_to_date' END AS status,
+       coalesce(n.new_days, 0)::BIGINT AS new_days
+FROM c LEFT JOIN s USING (ts_code) LEFT JOIN n USING (ts_code)
+"""
+
+EXPORT_BARS_BY_CODE_SQL = f"""
+SELECT code, count(*)::BIGINT AS rows_written, min(date) AS first_date, max(date) AS last_date
+FROM ({CLEAN_BARS_SQL}) GROUP BY code
+"""
+
+TRADING_DAYS_SQL = f"SELECT {_YMD.format('cal_date')} AS date FROM trade_calendar WHERE is_open = 1"
+
+VALIDATE_BARS_SQL = f"""
+WITH b AS ({CLEAN_BARS_SQL}), d AS ({TRADING_DAYS_SQL}),
+s AS (SELECT code, min(date) AS first_date, max(date) AS last_date,
+             count(*) FILTER (WHERE date NOT IN (SELECT date FROM d)) AS extra_days,
+             count(*) FILTER (WHERE date IN (SELECT date FROM d)) AS on_open,
+             sum((open IS NULL)::INT + (high IS NULL)::INT + (low IS NULL)::INT + (close IS NULL)::INT
+                 + (volume IS NULL)::INT + (amount IS NULL)::INT + (turnoverratio IS NULL)::INT) AS null_cells,
+             count(*) AS clean
+      FROM b GROUP BY code),
+l AS (SELECT split_part(ts_code, '.', 1) AS code, count(*) AS landed FROM daily_bars GROUP BY 1)
+SELECT s.code, s.first_date, s.last_date,
+       ((SELECT count(*) FROM d WHERE d.date BETWEEN s.first_date AND s.last_date) - s.on_open)::BIGINT
+         AS missing_days,
+       s.extra_days::BIGINT AS extra_days, s.null_cells::BIGINT AS null_cells,
+       (l.landed - s.clean)::BIGINT AS duplicate_landings
+FROM s JOIN l USING (code)
+"""
+
+BUILD_UNIVERSE_SQL = f"""
+WITH m AS (SELECT split_part(con_code, '.', 1) AS code, {_YMD.format('trade_date')} AS date, index_code
+           FROM index_weights WHERE index_code IN ('CX300.IDX', 'CX050.IDX')),
+u AS (SELECT code, min(date) AS first_seen, max(date) AS last_seen,
+             bool_or(index_code = 'CX050.IDX') AS in_narrow FROM m GROUP BY code),
+c AS (SELECT split_part(ts_code, '.', 1) AS code, bool_or(list_status = 'D') AS delisted
+      FROM companies GROUP BY 1)
+SELECT u.code, u.first_seen, u.last_seen, u.in_narrow, c.delisted FROM u LEFT JOIN c USING (code)
+"""
+
+MEMBERSHIP_PROFILE_SQL = f"""
+SELECT index_code AS index_name, count(*)::BIGINT AS row_count,
+       count(DISTINCT trade_date)::BIGINT AS snapshots,
+       count(DISTINCT CASE WHEN {_YMD.format('trade_date')} < DATE '2020-01-01' THEN con_code END)::BIGINT
+         AS members_before,
+       count(*) FILTER (WHERE weight IS NULL)::BIGINT AS null_weights
+FROM index_weights GROUP BY index_code
+"""
+
+FILL_SUSPENSIONS_SQL = f"""
+WITH b AS ({CLEAN_BARS_SQL}), d AS ({TRADING_DAYS_SQL}),
+s AS (SELECT b.code, min(b.date) AS f, max(b.date) AS l, bool_or(c.list_status = 'D') AS gone
+      FROM b LEFT JOIN companies c USING (ts_code) GROUP BY b.code),
+g AS (SELECT s.code, d.date FROM s JOIN d
+      ON d.date >= s.f AND d.date <= CASE WHEN s.gone THEN s.l ELSE (SELECT max(date) FROM d) END),
+j AS (SELECT g.code, g.date, b.open, b.high, b.low, b.close, b.volume, b.code IS NULL AS filled,
+             last_value(b.close IGNORE NULLS) OVER (PARTITION BY g.code ORDER BY g.date
+                                                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS carried
+      FROM g LEFT JOIN b ON b.code = g.code AND b.date = g.date)
+SELECT code, date,
+       CASE WHEN filled THEN carried ELSE open END AS open,
+       CASE WHEN filled THEN carried ELSE high END AS high,
+       CASE WHEN filled THEN carried ELSE low END AS low,
+       CASE WHEN filled THEN carried ELSE close END AS close,
+       CASE WHEN filled THEN 0 ELSE volume END::BIGINT AS volume, filled
+FROM j
+"""
