@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from factorlake.operators import factors as fx
 from factorlake.operators import fundamentals as fund
 from factorlake.plans.common import bars_of, tables
+from factorlake.operators.fundamentals import QUARTERLY_FACTORS
+from factorlake.plans.ingest_jobs import CONSOLIDATE_STATEMENTS_SQL
 from factorlake.sources.bars import CLEAN_BARS_SQL
 from factorlake.sources.benchmarks import BROAD_EQUAL_WEIGHT_INDEX, benchmark_returns
 from factorlake.sources.companies import company_industry
@@ -199,3 +201,43 @@ SELECT code, date,
        WHEN i >= n - round_even((0.3::DOUBLE * n)::DECIMAL(38, 10), 0) THEN -1 ELSE 0 END::INTEGER AS label
 FROM r
 """
+
+_FACTOR_EXPRS = {
+    "sales_growth_q": "mbrg", "net_profit_growth_q": "nprg", "roe_growth_q": "seg",
+    "gross_profit_ratio_q": "gross_profit_rate", "net_profit_ratio_q": "net_profit_ratio",
+    "receivable_turnover_q": "arturnover", "inventory_turnover_q": "inventory_turnover",
+    "currentasset_turnover_q": "currentasset_turnover", "cf_nprofit_ratio_q": "cf_nm", "roe_q": "roe",
+    "roa_q": "roe * sheqratio", "current_ratio": "currentratio / 100", "cash_ratio": "cashratio / 100",
+}
+
+STATEMENT_FACTORS_SQL = f"""
+SELECT code, report_date, {", ".join(f"{e} AS {f}" for f, e in _FACTOR_EXPRS.items())}
+FROM ({CONSOLIDATE_STATEMENTS_SQL})
+"""
+
+FILL_FUNDAMENTALS_SQL = f"""
+WITH f AS ({STATEMENT_FACTORS_SQL}),
+g AS (SELECT code, report_date, {", ".join(
+    f"last_value({c} IGNORE NULLS) OVER (PARTITION BY code ORDER BY report_date "
+    f"ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS {c}" for c in QUARTERLY_FACTORS)}
+      FROM f)
+SELECT * FROM g WHERE {" AND ".join(f"{c} IS NOT NULL" for c in QUARTERLY_FACTORS)}
+"""
+
+ASOF_FUNDAMENTALS_SQL = f"""
+WITH b AS ({CLEAN_BARS_SQL}), r AS ({FILL_FUNDAMENTALS_SQL})
+SELECT b.code, b.date, {", ".join(f"coalesce(r.{c}, 0) AS {c}" for c in QUARTERLY_FACTORS)}
+FROM b ASOF LEFT JOIN r ON b.code = r.code AND b.date >= r.report_date
+"""
+
+INDUSTRY_ZSCORE_SQL = f"""
+WITH a AS (
+  WITH b AS ({CLEAN_BARS_SQL}), r AS ({FILL_FUNDAMENTALS_SQL})
+  SELECT b.code, b.date, b.ts_code, coalesce(r.roe_q, 0) AS roe_q
+  FROM b ASOF LEFT JOIN r ON b.code = r.code AND b.date >= r.report_date),
+j AS (SELECT a.code, a.date, c.industry, a.roe_q FROM a JOIN companies c USING (ts_code)
+      WHERE c.industry IS NOT NULL),
+s AS (SELECT *, avg(roe_q) OVER (PARTITION BY industry, date) AS m,
+             stddev_pop(roe_q) OVER (PARTITION BY industry, date) AS sd FROM j)
+SELECT code, date, industry, (roe_q - m) / CASE WHEN sd = 0 THEN 1 ELSE sd END AS roe_adj FROM s
+"""

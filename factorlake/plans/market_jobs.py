@@ -10,6 +10,7 @@ from factorlake.operators import market, panel
 from factorlake.operators.factors import log_volatility_columns, with_log_return
 from factorlake.plans.common import bars_of, publish, scalar_count, tables
 from factorlake.plans.ingest_jobs import sentiment_of
+from factorlake.sources.bars import CLEAN_BARS_SQL
 from factorlake.sources.calendar import trading_days
 from factorlake.sources.companies import company_industry
 from factorlake.sources.sinks import read_table
@@ -152,3 +153,47 @@ def refresh_market_state(spark: SparkSession, root: str, stored_path: str | None
                          "market_state", None if out is None else out.rstrip("/") + "_base")
     new = extend_market_state(stored, bars)
     return publish(spark, stored.select(*STATE_COLUMNS).unionByName(new), "market_state", out)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+def _vol(n: int) -> str:
+    frame = f"(PARTITION BY code ORDER BY date ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW)"
+    return f"CASE WHEN count(lr) OVER {frame} = {n} THEN stddev_samp(lr) OVER {frame} * sqrt(252) END"
+
+
+ANNUALIZED_VOLATILITY_SQL = f"""
+WITH b AS ({CLEAN_BARS_SQL}),
+r AS (SELECT code, date, ln(close / lag(close) OVER (PARTITION BY code ORDER BY date)) AS lr FROM b)
+SELECT code, date, {_vol(5)} AS vol_5, {_vol(22)} AS vol_22 FROM r
+"""
+
+VOLATILITY_FLAGS_SQL = f"""
+SELECT code, date, (CASE WHEN vol_5 IS NULL THEN NULL WHEN vol_5 > vol_22 THEN 1 ELSE 0 END)::INTEGER AS flag
+FROM ({ANNUALIZED_VOLATILITY_SQL})
+"""
+
+MARKET_LIQUIDITY_SQL = f"""
+WITH b AS ({CLEAN_BARS_SQL}),
+r AS (SELECT date, amount, row_number() OVER (PARTITION BY date ORDER BY amount DESC) AS rn FROM b)
+SELECT date, sum(amount) AS mkt_amount,
+       round_even((sum(CASE WHEN rn <= 100 THEN amount END) / sum(amount))::DECIMAL(38, 10), 4)::DOUBLE
+         AS stk_fluidity0,
+       count(*) FILTER (WHERE amount <= 1000) / (SELECT count(*) FROM companies) AS stk_fluidity1
+FROM r GROUP BY date
+"""
+
+MARKET_BREADTH_SQL = f"""
+SELECT date, avg(flag) AS mkt_volatility FROM ({VOLATILITY_FLAGS_SQL}) GROUP BY date
+"""
+
+INDUSTRY_BREADTH_SQL = f"""
+WITH b AS ({CLEAN_BARS_SQL}),
+f AS (SELECT f.code, f.date, f.flag, b.ts_code FROM ({VOLATILITY_FLAGS_SQL}) f JOIN b USING (code, date)),
+m AS (SELECT f.date, c.industry, avg(f.flag) AS v FROM f JOIN companies c USING (ts_code)
+      WHERE c.industry IS NOT NULL GROUP BY 1, 2),
+g AS (SELECT d.date, i.industry FROM (SELECT DISTINCT date FROM b) d,
+      (SELECT DISTINCT industry FROM companies WHERE industry IS NOT NULL) i)
+SELECT g.date, g.industry, coalesce(m.v, 0) AS ind_volatility FROM g LEFT JOIN m USING (date, industry)
+"""
