@@ -18,6 +18,8 @@ from factorlake.operators import periods as per
 from factorlake.operators import selection as sel
 from factorlake.operators.universe import membership_asof as _membership_asof
 from factorlake.plans.common import bars_of, days_of, publish, table_path, tables
+from factorlake.plans.ingest_jobs import _YMD, LOAD_MEMBERSHIP_SQL, TRADING_DAYS_SQL
+from factorlake.sources.bars import CLEAN_BARS_SQL
 from factorlake.sources.benchmarks import benchmark_returns, BROAD_EQUAL_WEIGHT_INDEX
 from factorlake.sources.companies import company_industry, strip_blank
 from factorlake.sources.membership import load_membership
@@ -245,3 +247,174 @@ def beta_buckets(spark: SparkSession, root: str, n: int = 20, cut: float = 0.5)
         "code", "date", fx.beta_column(),
         (1 / (1 + F.exp(-10 * fx.momentum_columns((1,))[0]))).alias("score"))
     return sel.beta_buckets(rows.where(F.col("score").isNotNull()), n=n, cut=cut)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+def _last_friday(month: str) -> str:
+    end = f"last_day({month})"
+    return f"({end} - CAST((dayofweek({end}) + 2) % 7 AS INTEGER))"
+
+
+REBALANCE_PERIODS_SQL = f"""
+WITH d AS ({TRADING_DAYS_SQL}),
+m AS (SELECT t.month::DATE AS month
+      FROM generate_series(DATE '2018-02-01', DATE '2022-12-01', INTERVAL 1 MONTH) AS t(month)),
+s AS (SELECT month, {_last_friday('month')} AS select_dt FROM m),
+n AS (SELECT month, select_dt, lead(select_dt) OVER (ORDER BY select_dt) AS nxt
+      FROM s WHERE select_dt <= DATE '2022-12-31')
+SELECT month, select_dt,
+  CASE WHEN nxt IS NULL THEN select_dt + 3
+       ELSE (SELECT min(date) FROM d WHERE d.date > n.select_dt AND d.date <= n.nxt) END AS start_dt,
+  CASE WHEN nxt IS NULL THEN {_last_friday('(month + INTERVAL 1 MONTH)::DATE')}
+       ELSE (SELECT max(date) FROM d WHERE d.date > n.select_dt AND d.date <= n.nxt) END AS end_dt
+FROM n
+"""
+
+REBALANCE_SNAPSHOTS_SQL = f"""
+WITH p AS ({REBALANCE_PERIODS_SQL}),
+c AS (SELECT date, count(*) AS n FROM ({CLEAN_BARS_SQL}) GROUP BY date)
+SELECT p.month, coalesce(c.date, p.select_dt) AS select_dt, p.start_dt, p.end_dt,
+       coalesce(c.n, 0)::BIGINT AS stocks
+FROM p ASOF LEFT JOIN c ON p.select_dt >= c.date
+"""
+
+
+def _members_on(dates: str) -> str:
+    return f"""
+SELECT x.index_name, x.date, m.code FROM (
+  SELECT d.date, s.index_name, max(s.snap) AS snap
+  FROM ({dates}) d JOIN (SELECT DISTINCT index_name, date AS snap FROM ({LOAD_MEMBERSHIP_SQL})) s
+    ON s.snap <= d.date
+  GROUP BY d.date, s.index_name) x
+JOIN ({LOAD_MEMBERSHIP_SQL}) m ON m.index_name = x.index_name AND m.date = x.snap
+"""
+
+
+MEMBERSHIP_ASOF_SQL = _members_on(TRADING_DAYS_SQL)
+
+STRATEGIES_SQL = ("SELECT * FROM (VALUES ('alpha_hs300', 'CX300.IDX', 'CX300EW.IDX'), "
+                  "('alpha_sh50', 'CX050.IDX', 'CX050.IDX')) AS t(remarks, index_name, benchmark)")
+
+ELIGIBLE_CANDIDATES_SQL = f"""
+WITH snaps AS ({REBALANCE_SNAPSHOTS_SQL}),
+b AS ({CLEAN_BARS_SQL}),
+mom AS (SELECT code, date, (close - lag(close, 21) OVER w) / lag(close, 21) OVER w AS score
+        FROM b WINDOW w AS (PARTITION BY code ORDER BY date)),
+sc AS (SELECT code, date AS select_dt, score FROM mom
+       WHERE date IN (SELECT select_dt FROM snaps) AND score IS NOT NULL),
+mem AS ({_members_on('SELECT DISTINCT select_dt AS date FROM snaps')}),
+bl AS (SELECT DISTINCT regexp_replace(code_field, '^\\s+|\\s+$', '', 'g') AS code FROM blocked_codes)
+SELECT s.remarks, sc.select_dt, sc.code, sc.score
+FROM sc JOIN mem ON mem.code = sc.code AND mem.date = sc.select_dt
+JOIN ({STRATEGIES_SQL}) s ON s.index_name = mem.index_name
+WHERE sc.code NOT IN (SELECT code FROM bl)
+"""
+
+TOP_PICKS_SQL = f"""
+WITH c AS ({ELIGIBLE_CANDIDATES_SQL}), p AS ({REBALANCE_SNAPSHOTS_SQL})
+SELECT c.remarks, c.select_dt, any_value(p.start_dt) AS start_dt, any_value(p.end_dt) AS end_dt,
+       (list(c.code ORDER BY c.score DESC, c.code ASC))[1:7] AS select_code,
+       map_from_entries(list(struct_pack(k := c.code, v := c.score))) AS prob
+FROM c JOIN p ON p.select_dt = c.select_dt
+GROUP BY c.remarks, c.select_dt
+"""
+
+HOLDING_RETURNS_SQL = f"""
+WITH picks AS ({TOP_PICKS_SQL}),
+h AS (SELECT remarks, select_dt, start_dt, end_dt, unnest(select_code) AS code FROM picks),
+b AS ({CLEAN_BARS_SQL}),
+bm AS (SELECT DISTINCT index_code, {_YMD.format('trade_date')} AS date, pct_chg / 100 AS b FROM index_bars)
+SELECT h.remarks, h.select_dt, h.code, b.date, b.P_change / 100 AS r, bm.b
+FROM h JOIN b ON b.code = h.code AND b.date BETWEEN h.start_dt AND h.end_dt
+JOIN companies c ON c.ts_code = b.ts_code AND c.industry IS NOT NULL
+JOIN ({STRATEGIES_SQL}) s ON s.remarks = h.remarks
+JOIN bm ON bm.index_code = s.benchmark AND bm.date = b.date
+WHERE bm.b IS NOT NULL
+"""
+
+PORTFOLIO_RETURNS_SQL = f"""
+SELECT remarks, select_dt, date, avg(r) AS r, max(b) AS b FROM ({HOLDING_RETURNS_SQL})
+GROUP BY remarks, select_dt, date
+"""
+
+_MEASURES = {
+    "cum_returns_1m": "product(1 + r) - 1",
+    "excess_returns": "product(1 + r) - product(1 + b)",
+    "max_drawdown": "(max(1 + r) - min(1 + r)) / max(1 + r)",
+    "info_ratio": "CASE WHEN stddev_samp(r - b) <> 0 THEN (product(1 + r) - product(1 + b)) / "
+                  "(stddev_samp(r - b) * sqrt(22)) END",
+    "calmr_ratio": "CASE WHEN max(1 + r) - min(1 + r) <> 0 THEN (product(1 + r) - 1) / "
+                   "((max(1 + r) - min(1 + r)) / max(1 + r)) END",
+    "sharpe_ratio": "CASE WHEN stddev_samp(r) <> 0 THEN (product(1 + r) - product(1 + b)) / "
+                    "(stddev_samp(r) * sqrt(22)) END",
+}
+
+
+def _measure_sql(name: str) -> str:
+    return (f"SELECT remarks, select_dt, {_MEASURES[name]} AS {name} FROM ({PORTFOLIO_RETURNS_SQL}) "
+            "GROUP BY remarks, select_dt")
+
+
+PERIOD_RETURN_SQL = _measure_sql("cum_returns_1m")
+EXCESS_RETURN_SQL = _measure_sql("excess_returns")
+MAX_DRAWDOWN_SQL = _measure_sql("max_drawdown")
+INFORMATION_RATIO_SQL = _measure_sql("info_ratio")
+CALMAR_RATIO_SQL = _measure_sql("calmr_ratio")
+SHARPE_RATIO_SQL = _measure_sql("sharpe_ratio")
+
+WIN_RATIO_SQL = f"""
+WITH p AS (SELECT remarks, select_dt, code, (product(1 + r) - product(1 + b)) > 0 AS win
+           FROM ({HOLDING_RETURNS_SQL}) GROUP BY remarks, select_dt, code)
+SELECT remarks, select_dt, avg(win::DOUBLE) AS win_lose_ratio FROM p GROUP BY remarks, select_dt
+"""
+
+ANNUALIZED_RETURN_SQL = f"""
+SELECT remarks, select_dt, pow(1 + cum_returns_1m, 12) - 1 AS annual_return FROM ({PERIOD_RETURN_SQL})
+"""
+
+EQUITY_CURVE_SQL = f"""
+SELECT remarks, select_dt, date,
+       product(1 + r) OVER w AS equity, product(1 + b) OVER w AS benchmark_equity
+FROM ({PORTFOLIO_RETURNS_SQL})
+WINDOW w AS (PARTITION BY remarks, select_dt ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+PERFORMANCE_REPORT_SQL = f"""
+WITH picks AS ({TOP_PICKS_SQL}),
+m AS (SELECT remarks, select_dt, {", ".join(f"{e} AS {n}" for n, e in _MEASURES.items())}
+      FROM ({PORTFOLIO_RETURNS_SQL}) GROUP BY remarks, select_dt),
+w AS ({WIN_RATIO_SQL})
+SELECT picks.remarks, picks.select_dt, start_dt, end_dt,
+       {", ".join(f"CASE WHEN m.remarks IS NULL THEN 0 ELSE m.{n} END AS {n}" for n in _MEASURES)},
+       CASE WHEN m.remarks IS NULL THEN 0 ELSE w.win_lose_ratio END AS win_lose_ratio,
+       select_code, prob
+FROM picks LEFT JOIN m USING (remarks, select_dt) LEFT JOIN w USING (remarks, select_dt)
+"""
+
+_SCORED_SQL = f"""
+WITH snaps AS ({REBALANCE_SNAPSHOTS_SQL}), b AS ({CLEAN_BARS_SQL}),
+f AS (SELECT code, date, (close - lag(close, 21) OVER w) / lag(close, 21) OVER w AS m,
+             coalesce(lead(open, 21) OVER w / coalesce(lag(open) OVER w, open) - 1, 0) AS fwd
+      FROM b WINDOW w AS (PARTITION BY code ORDER BY date))
+SELECT date AS select_dt, m, fwd > 0 AS pos FROM f
+WHERE date IN (SELECT select_dt FROM snaps) AND m IS NOT NULL
+"""
+
+ROC_AUC_SQL = f"""
+WITH s AS ({_SCORED_SQL}),
+r AS (SELECT select_dt, pos, rank() OVER (PARTITION BY select_dt ORDER BY m)
+             + (count(*) OVER (PARTITION BY select_dt, m) - 1) / 2.0 AS rk FROM s),
+g AS (SELECT select_dt, sum(CASE WHEN pos THEN rk END) AS rs, count(*) FILTER (WHERE pos) AS p,
+             count(*) FILTER (WHERE NOT pos) AS n FROM r GROUP BY select_dt)
+SELECT select_dt, (rs - p * (p + 1) / 2.0) / (p * n) AS auc, p::BIGINT AS positives, n::BIGINT AS negatives
+FROM g WHERE p > 0 AND n > 0
+"""
+
+PRECISION_AT_CUT_SQL = f"""
+WITH s AS (SELECT select_dt, 1 / (1 + exp(-10 * m)) AS score, pos FROM ({_SCORED_SQL}))
+SELECT select_dt, coalesce(count(*) FILTER (WHERE score > 0.5 AND pos)
+       / nullif(count(*) FILTER (WHERE score > 0.5), 0), 0)::DOUBLE AS precision
+FROM s GROUP BY select_dt
+"""
