@@ -103,9 +103,9 @@ def rotation_step(pool: Column, top: Column, prob: Column) -> Column:
     """
     candidates = F.filter(pool, lambda c: ~F.array_contains(top, c))
     scores = F.transform(candidates, lambda c: F.coalesce(F.try_element_at(prob, c), F.lit(1.0)))
-    victim = F.element_at(candidates, F.array_position(scores, F.array_min(scores)).cast("int"))
+    victim = F.try_element_at(candidates, F.array_position(scores, F.array_min(scores)).cast("int"))
     remaining = F.array_remove(pool, victim)
-    newcomer = F.element_at(F.filter(top, lambda c: ~F.array_contains(remaining, c)), 1)
+    newcomer = F.try_element_at(F.filter(top, lambda c: ~F.array_contains(remaining, c)), F.lit(1))
     rotated = F.when((F.size(candidates) == 0) | newcomer.isNull(), pool).otherwise(
         F.array_append(remaining, newcomer))
     return F.when(pool.isNull(), top).otherwise(rotated)
@@ -147,7 +147,7 @@ def rotate_pools(picks: DataFrame, start: DataFrame | None = None) -> DataFrame:
         per = per.withColumn("pool", F.lit(None).cast("array<string>"))
 
     def merge(pools, p):
-        current = F.when(F.size(pools) == 0, F.col("pool")).otherwise(F.element_at(pools, -1))
+        current = F.when(F.size(pools) == 0, F.col("pool")).otherwise(F.try_element_at(pools, F.lit(-1)))
         return F.array_append(pools, rotation_step(current, p["select_code"], p["held_prob"]))
 
     zero = F.array().cast("array<array<string>>")
