@@ -21,20 +21,26 @@ def _new_version() -> str:
     return f"{time.strftime('%Y%m%d%H%M%S', time.gmtime())}{time.time_ns() % 1_000_000_000:09d}-{uuid.uuid4().hex[:8]}"
 
 
-def publish_table(df: DataFrame, table_path: str, backup_path: str | None = None) -> DataFrame:
-    """Write ``df`` as the new current version of ``table_path`` and return it re-read.
+def publish_version(df: DataFrame, table_path: str, backup_path: str | None = None) -> str:
+    """Write ``df`` as the new current version of ``table_path`` and return the version's folder.
 
-    With ``backup_path`` the written version is also copied there.  Returning
-    the re-read table cuts the lineage of ``df``.
+    With ``backup_path`` the written version is also copied there.
     """
     version = _new_version()
     target = f"{table_path.rstrip('/')}/{VERSION_COLUMN}={version}"
     df.write.mode("errorifexists").parquet(target)
-    spark = df.sparkSession
-    written = spark.read.parquet(target)
     if backup_path:
-        written.write.mode("errorifexists").parquet(f"{backup_path.rstrip('/')}/{VERSION_COLUMN}={version}")
-    return written
+        df.sparkSession.read.parquet(target).write.mode("errorifexists").parquet(
+            f"{backup_path.rstrip('/')}/{VERSION_COLUMN}={version}")
+    return target
+
+
+def publish_table(df: DataFrame, table_path: str, backup_path: str | None = None) -> DataFrame:
+    """Write ``df`` as the new current version of ``table_path`` and return it re-read.
+
+    Returning the re-read table cuts the lineage of ``df``.
+    """
+    return df.sparkSession.read.parquet(publish_version(df, table_path, backup_path))
 
 
 def read_table(spark: SparkSession, table_path: str, version: str | None = None) -> DataFrame:

@@ -8,6 +8,11 @@ the stock's stored rows and its rows of earlier landing batches, so a
 micro-batch holding many landing batches is applied with one window per
 stock over landing-batch order instead of a loop.  Replaying a landing
 batch therefore adds nothing.
+
+Each micro-batch also writes the stocks' marks (one row per stock) and
+names them in its commit record, so the next micro-batch reads that small
+table instead of rescanning every stored row: the work of a micro-batch
+grows with its own rows and the number of stocks, not with the history.
 """
 
 from __future__ import annotations
@@ -27,7 +32,7 @@ STORED_COLUMNS = ("code", "date", "open", "high", "low", "close", "Price_change"
                   "amount", "turnoverratio", "batch_id")
 
 
-def read_stored(spark: SparkSession, table: str, schema=None) -> DataFrame | None:
+def read_stored(spark: SparkSession, table: str) -> DataFrame | None:
     """The stored bars: the data folders named by the commit log (None while empty)."""
     folders = [r[0] for r in log.applied(spark, table).select("folder").collect()]
     if not folders:
@@ -35,11 +40,20 @@ def read_stored(spark: SparkSession, table: str, schema=None) -> DataFrame | Non
     return spark.read.parquet(*folders)
 
 
-def stored_marks(stored: DataFrame | None) -> DataFrame | None:
-    """``ts_code``-free marks: ``code, mark`` the latest stored date per stock."""
-    if stored is None:
+def stored_marks(spark: SparkSession, table: str) -> DataFrame | None:
+    """``code, _stored``: the latest stored date per stock, as of the last applied micro-batch."""
+    last = log.last_record(spark, table)
+    if last is None:
         return None
-    return stored.groupBy("code").agg(F.max("date").alias("_stored"))
+    return spark.read.parquet(last["state"])
+
+
+def next_marks(marks: DataFrame | None, written: DataFrame) -> DataFrame:
+    """The marks after appending ``written``: the later of the old mark and the new rows' latest date."""
+    new = written.groupBy("code").agg(F.max("date").alias("_stored"))
+    if marks is None:
+        return new
+    return marks.unionByName(new).groupBy("code").agg(F.max("_stored").alias("_stored"))
 
 
 def new_rows(landed: DataFrame, marks: DataFrame | None) -> DataFrame:
@@ -69,12 +83,15 @@ def apply_batch(spark: SparkSession, table: str, batch: DataFrame, batch_id: int
     """Apply one micro-batch: append its new rows to the stored table, once."""
     if log.is_applied(spark, table, batch_id):
         return
-    marks = stored_marks(read_stored(spark, table))
+    marks = stored_marks(spark, table)
     rows = new_rows(batch, marks)
-    folder = f"{table.rstrip('/')}/data/batch={batch_id:012d}-{uuid.uuid4().hex[:8]}"
+    tag = f"batch={batch_id:012d}-{uuid.uuid4().hex[:8]}"
+    folder = f"{table.rstrip('/')}/data/{tag}"
     rows.write.mode("errorifexists").parquet(folder)
-    span = batch.agg(F.min("batch_id"), F.max("batch_id")).first()
-    log.record(spark, table, batch_id, folder, span[0], span[1])
+    written = spark.read.parquet(folder)
+    state = f"{table.rstrip('/')}/marks/{tag}"
+    next_marks(marks, written).write.mode("errorifexists").parquet(state)
+    log.record(spark, table, batch_id, folder, None, None, state)
 
 
 def stream_bars(spark: SparkSession, landing: str, table: str, checkpoint: str | None = None,

@@ -5,10 +5,9 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-LOG_SCHEMA = "batch BIGINT, folder STRING, low STRING, high STRING"
+LOG_SCHEMA = "batch BIGINT, folder STRING, low STRING, high STRING, state STRING"
 
 
 def table_key(table: str) -> str:
@@ -20,8 +19,18 @@ def log_path(table: str) -> str:
     return f"{table.rstrip('/')}/_applied"
 
 
+def _record_path(table: str, batch: int) -> str:
+    return f"{log_path(table)}/batch={int(batch):012d}"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def applied(spark: SparkSession, table: str) -> DataFrame:
-    """``batch, folder, low, high`` of every applied micro-batch (empty at first)."""
+    """``batch, folder, low, high, state`` of every applied micro-batch (empty at first)."""
     try:
         return spark.read.schema(LOG_SCHEMA).parquet(log_path(table))
     except AnalysisException:
@@ -29,14 +38,42 @@ def applied(spark: SparkSession, table: str) -> DataFrame:
 
 
 def is_applied(spark: SparkSession, table: str, batch: int) -> bool:
-    return applied(spark, table).where(F.col("batch") == batch).limit(1).count() > 0
-
-
-def record(spark: SparkSession, table: str, batch: int, folder: str, low, high) -> None:
-    """Mark micro-batch ``batch`` applied; written after its data, so a crash before it re-runs the batch."""
-    row = [(int(batch), folder, None if low is None else str(low), None if high is None else str(high))]
+    """Whether the record of ``batch`` was written in full (asked of the file system, not a job)."""
+    fs, path = _fs(spark, f"{_record_path(table, batch)}/_SUCCESS")
+    return fs.exists(path)
+
+
+def applied_batches(spark: SparkSession, table: str) -> list[int]:
+    """Ids of the applied micro-batches in increasing order, from a listing of the log folder."""
+    fs, path = _fs(spark, log_path(table))
+    if not fs.exists(path):
+        return []
+    found = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if name.startswith("batch=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
+            found.append(int(name[len("batch="):]))
+    return sorted(found)
+
+
+def last_record(spark: SparkSession, table: str):
+    """The record of the latest applied micro-batch, or None before the first one."""
+    batches = applied_batches(spark, table)
+    if not batches:
+        return None
+    return spark.read.schema(LOG_SCHEMA).parquet(_record_path(table, batches[-1])).first()
+
+
+def record(spark: SparkSession, table: str, batch: int, folder: str, low, high, state: str | None = None
+           ) -> None:
+    """Mark micro-batch ``batch`` applied; written after its data, so a crash before it re-runs the batch.
+
+    ``state`` names a folder holding whatever the next micro-batch needs
+    (such as per-key high-water marks), so it never rescans the table.
+    """
+    row = [(int(batch), folder, None if low is None else str(low), None if high is None else str(high), state)]
     spark.createDataFrame(row, LOG_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(
-        f"{log_path(table)}/batch={int(batch):012d}")
+        _record_path(table, batch))
 
 
 def file_stream(spark: SparkSession, landing: str, schema, max_files_per_trigger: int | None = None

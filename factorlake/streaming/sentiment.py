@@ -17,14 +17,15 @@ from pyspark.sql import functions as F
 
 from factorlake.session import checkpoint_dir
 from factorlake.sources import sentiment as sent
-from factorlake.sources.sinks import publish_table, read_table
+from factorlake.sources.sinks import publish_version
 from factorlake.streaming import log
 
 HISTORY_COLUMNS = ("code", "date", "grades")
 
 
 def _mean(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda s, x: s + x) / F.size(values)
+    """Mean of a non-null array; NULL when it is empty (a day whose every total is NULL)."""
+    return F.when(F.size(values) > 0, F.aggregate(values, F.lit(0.0), lambda s, x: s + x) / F.size(values))
 
 
 def day_totals(events: DataFrame, members: DataFrame) -> DataFrame:
@@ -56,9 +57,11 @@ def merge(history: DataFrame | None, days: DataFrame) -> DataFrame:
 
 
 def read_history(spark: SparkSession, table: str) -> DataFrame | None:
-    if log.applied(spark, table).limit(1).count() == 0:
+    """The history version named by the last applied micro-batch (None before any fetch day)."""
+    last = log.last_record(spark, table)
+    if last is None or not last["folder"]:
         return None
-    return read_table(spark, f"{table.rstrip('/')}/history")
+    return spark.read.parquet(last["folder"])
 
 
 def apply_batch(spark: SparkSession, table: str, batch: DataFrame, batch_id: int, members: DataFrame,
@@ -66,18 +69,19 @@ def apply_batch(spark: SparkSession, table: str, batch: DataFrame, batch_id: int
     """Merge one micro-batch into the history, once; fetch days already applied are skipped."""
     if log.is_applied(spark, table, batch_id):
         return
-    done = log.applied(spark, table).agg(F.max("high")).first()[0]
+    last = log.last_record(spark, table)
+    done = None if last is None else last["high"]
     events = batch.withColumn("_day", F.to_date("fetched_at"))
     if done is not None:
         events = events.where(F.col("_day") > F.lit(done).cast("date"))
     span = events.agg(F.min("_day"), F.max("_day")).first()
     if span[1] is None:
-        log.record(spark, table, batch_id, "", None, done)
+        log.record(spark, table, batch_id, None if last is None else last["folder"], None, done)
         return
     history = read_history(spark, table)
-    publish_table(merge(history, day_totals(events.drop("_day"), members)),
-                            f"{table.rstrip('/')}/history", backup)
-    log.record(spark, table, batch_id, f"{table.rstrip('/')}/history", span[0], span[1])
+    version = publish_version(merge(history, day_totals(events.drop("_day"), members)),
+                              f"{table.rstrip('/')}/history", backup)
+    log.record(spark, table, batch_id, version, span[0], span[1])
 
 
 def stream_sentiment(spark: SparkSession, landing: str, companies: DataFrame, index_weights: DataFrame,
