@@ -134,25 +134,15 @@ def extend_market_state(stored: DataFrame, bars: DataFrame, lookback: int = STAT
     return market_state(window).where(F.col("date") > cut)
 
 
-def refresh_market_state(spark: SparkSession, root: str, stored_path: str | None = None,
-                         cut: str | None = None, out: str | None = None) -> DataFrame:
-    """Extend the stored market state past its latest date and publish the result.
-
-    With ``stored_path`` the latest version of that table is extended.
-    Otherwise a stored state is first published from the bars dated on or
-    before ``cut`` (default: the month before the latest bar) and then
-    extended with the rest, which must give the state computed in one go.
+def refresh_market_state(spark: SparkSession, root: str, stored_path: str, out: str | None = None) -> DataFrame:
+    """Extend the latest version of the market state at ``stored_path`` with the landed bars and publish it.
+
+    The new version is written under ``out`` (default: ``stored_path``), so
+    the previous version stays as the backup.
     """
-    bars = bars_of(spark, root)
-    if stored_path is not None:
-        stored = read_table(spark, stored_path)
-    else:
-        if cut is None:
-            cut = bars.select(F.add_months(F.max("date"), -1)).scalar()
-        stored = publish(spark, market_state(bars.where(F.col("date") <= F.lit(cut).cast("date"))),
-                         "market_state", None if out is None else out.rstrip("/") + "_base")
-    new = extend_market_state(stored, bars)
-    return publish(spark, stored.select(*STATE_COLUMNS).unionByName(new), "market_state", out)
+    stored = read_table(spark, stored_path)
+    new = extend_market_state(stored, bars_of(spark, root))
+    return publish(spark, stored.select(*STATE_COLUMNS).unionByName(new), "market_state", out or stored_path)
 
 
 # ---------------------------------------------------------------------------

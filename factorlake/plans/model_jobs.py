@@ -30,12 +30,17 @@ SELECT_MONTH = "2021-12-01"
 FIRST_RUN_MONTH = "2019-01"
 
 
-def factor_table_of(spark: SparkSession, root: str) -> DataFrame:
-    """The labelled factor table of every stock ever in either index, unpublished."""
+def factor_inputs(spark: SparkSession, root: str) -> tuple:
+    """``bars, reports, sentiment, industry, members``: the inputs of the factor table."""
     t = tables(spark, root)
     reports = fund.fill_fundamentals(fund.statement_factors(consolidate_statements(t.report_dates, t.fin_statements)))
-    return ft.factor_table(bars_of(spark, root), reports, sentiment_of(spark, root),
-                           company_industry(t.companies), member_ts_codes(t.index_weights))
+    return (bars_of(spark, root), reports, sentiment_of(spark, root), company_industry(t.companies),
+            member_ts_codes(t.index_weights))
+
+
+def factor_table_of(spark: SparkSession, root: str) -> DataFrame:
+    """The labelled factor table of every stock ever in either index, unpublished."""
+    return ft.factor_table(*factor_inputs(spark, root))
 
 
 def build_factor_table(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -43,6 +48,17 @@ def build_factor_table(spark: SparkSession, root: str, out: str | None = None) -
     return publish(spark, factor_table_of(spark, root).sortWithinPartitions("code", "date"), "features", out)
 
 
+def refresh_features(spark: SparkSession, root: str, stored_path: str, out: str | None = None) -> DataFrame:
+    """Extend the latest version of the factor table at ``stored_path`` with the landed tables and publish it.
+
+    The new version is written under ``out`` (default: ``stored_path``), so
+    the previous version stays as the backup.
+    """
+    stored = read_table(spark, stored_path)
+    refreshed = ft.refresh_factor_table(stored, *factor_inputs(spark, root))
+    return publish(spark, refreshed.sortWithinPartitions("code", "date"), "features", out or stored_path)
+
+
 def standardize_features(spark: SparkSession, root: str) -> DataFrame:
     """The factor table scaled for modelling, with industry-relative ROE and rolling beta."""
     t = tables(spark, root)

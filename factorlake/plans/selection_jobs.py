@@ -186,26 +186,19 @@ def rotate_pools(spark: SparkSession, root: str, out: str | None = None, backup:
     return publish(spark, pools, "pools", out, backup)
 
 
-def advance_pools(spark: SparkSession, root: str, stored_path: str | None = None, out: str | None = None
-                  ) -> DataFrame:
+def advance_pools(spark: SparkSession, root: str, stored_path: str, out: str | None = None) -> DataFrame:
     """Apply one rotation step for the latest selection date to the stored pools and append it.
 
-    With ``stored_path`` the latest version of that pool table is advanced.
-    Otherwise the pools up to the previous selection date are published
-    first and then advanced, which must give the pools rotated in one go.
-    A date already stored changes nothing.
+    The latest version of the pool table at ``stored_path`` is advanced and
+    the result published under ``out`` (default: ``stored_path``).  A date
+    already stored changes nothing.
     """
     from factorlake.sources.sinks import read_table
     picks = picks_of(spark, root)
-    if stored_path is not None:
-        stored = read_table(spark, stored_path)
-    else:
-        last = picks.select(F.max("select_dt")).scalar()
-        stored = publish(spark, sel.rotate_pools(picks.where(F.col("select_dt") < F.lit(last))), "pools",
-                         None if out is None else out.rstrip("/") + "_base")
+    stored = read_table(spark, stored_path)
     latest = picks.join(picks.groupBy("remarks").agg(F.max("select_dt").alias("select_dt")),
                         ["remarks", "select_dt"])
-    return publish(spark, sel.advance_pools(stored, latest), "pools", out)
+    return publish(spark, sel.advance_pools(stored, latest), "pools", out or stored_path)
 
 
 def scored_on_selection_dates(spark: SparkSession, root: str) -> DataFrame:

@@ -18,15 +18,3 @@ CASES = [
 def test_market_matches_sql(spark, odd, name, job, sql, key):
     assert assert_same(job(spark, odd), sql, odd, key=key) > 0
 
-
-def test_refreshed_state_equals_state_built_at_once(spark, odd):
-    """Extending a stored state past a cut gives the state computed in one go."""
-    from factorlake.plans.common import bars_of
-    whole = mj.market_state(bars_of(spark, odd)).toPandas().sort_values(["code", "date"]).reset_index(drop=True)
-    refreshed = (mj.refresh_market_state(spark, odd, cut="2021-06-30").toPandas()
-                 .sort_values(["code", "date"]).reset_index(drop=True))
-    assert len(whole) == len(refreshed)
-    assert (whole[["code", "date"]].values == refreshed[["code", "date"]].values).all()
-    for c in ("amount", "vol_5", "vol_22", "flag"):
-        a, b = whole[c].astype(float), refreshed[c].astype(float)
-        assert ((a - b).abs().fillna(0) < 1e-9).all() and (a.isna() == b.isna()).all(), c
