@@ -73,26 +73,38 @@ def weighted_momentum(bars: DataFrame, months=MONTHS) -> DataFrame:
     return bars.select("code", "date", *weighted_momentum_columns(months))
 
 
+PAST_GAPS = "_gaps"
+
+
+def with_past_gaps(bars: DataFrame, months=MONTHS) -> DataFrame:
+    """Add ``_gaps``: ``|P_change - p|`` for each of the previous ``22 * max(months) - 1`` changes.
+
+    One array of the longest horizon's past changes is collected per row and
+    turned into gaps once, in its own projection, so the shorter horizons
+    slice it instead of recomputing it.
+    """
+    longest = _w(max(months)) - 1
+    past = F.collect_list("P_change").over(by_code().rowsBetween(-longest, -1))
+    today = F.col("P_change")
+    return bars.withColumn("_past", past).withColumn(
+        PAST_GAPS, F.transform("_past", lambda v: F.abs(v - today))).drop("_past")
+
+
 def decayed_momentum_columns(months=MONTHS) -> list[Column]:
     """``momentum_return_exp{m}m = P_change * turnoverratio * exp(-d / (4m))``.
 
     ``d`` is the distance in rows to whichever of the previous ``22m - 1``
     rows has the ``P_change`` nearest today's, the oldest winning ties.  This
-    is one damped term, not an exponential average.  One array of the
-    longest horizon's past changes is collected per row and sliced for the
-    shorter ones.  NULL unless all earlier rows exist with a change and
-    today's change and turnover exist.
+    is one damped term, not an exponential average.  Needs the ``_gaps``
+    column of :func:`with_past_gaps`.  NULL unless all earlier rows exist
+    with a change and today's change and turnover exist.
     """
-    longest = _w(max(months)) - 1
-    past_frame = by_code().rowsBetween(-longest, -1)
-    past = F.collect_list("P_change").over(past_frame)
     today = F.col("P_change")
     out = []
     for m in months:
         n = _w(m) - 1
         complete = F.count("P_change").over(by_code().rowsBetween(-n, -1)) == n
-        window_vals = F.slice(past, -n, n)
-        gaps = F.transform(window_vals, lambda v: F.abs(v - today))
+        gaps = F.slice(F.col(PAST_GAPS), -n, n)
         pos = F.array_position(gaps, F.array_min(gaps))
         d = F.lit(n + 1) - pos
         value = today * F.col("turnoverratio") * F.exp(-d / F.lit(4.0 * m))
@@ -101,7 +113,7 @@ def decayed_momentum_columns(months=MONTHS) -> list[Column]:
 
 
 def decayed_momentum(bars: DataFrame, months=MONTHS) -> DataFrame:
-    return bars.select("code", "date", *decayed_momentum_columns(months))
+    return with_past_gaps(bars, months).select("code", "date", *decayed_momentum_columns(months))
 
 
 def return_std_columns(months=MONTHS) -> list[Column]:
