@@ -111,14 +111,17 @@ def rotation_step(pool: Column, top: Column, prob: Column) -> Column:
     return F.when(pool.isNull(), top).otherwise(rotated)
 
 
-def _pool_periods(picks: DataFrame) -> DataFrame:
-    """Picks with ``prob`` pruned to codes the strategy ever picks.
+def _pool_periods(picks: DataFrame, start: DataFrame | None = None) -> DataFrame:
+    """Picks with ``prob`` pruned to codes the strategy can hold.
 
     Only held codes are ever looked up, and every held code was picked in
-    some period, so the pruned map gives the same rotation while keeping the
-    per-strategy fold small.
+    some period or held in the ``start`` pool, so the pruned map gives the
+    same rotation while keeping the per-strategy fold small.
     """
-    picked = picks.select("remarks", F.explode("select_code").alias("code")).distinct()
+    picked = picks.select("remarks", F.explode("select_code").alias("code"))
+    if start is not None:
+        picked = picked.unionByName(start.select("remarks", F.explode("pool").alias("code")))
+    picked = picked.distinct()
     entries = picks.select("remarks", "select_dt", F.explode("prob").alias("code", "score"))
     kept = entries.join(picked, ["remarks", "code"], "left_semi").groupBy("remarks", "select_dt").agg(
         F.map_from_entries(F.collect_list(F.struct("code", "score"))).alias("held_prob"))
@@ -135,7 +138,7 @@ def rotate_pools(picks: DataFrame, start: DataFrame | None = None) -> DataFrame:
     step applied to ``start`` (``remarks, pool``) when given.  The fold sees
     one row per period with a map pruned to picked codes.
     """
-    periods = _pool_periods(picks)
+    periods = _pool_periods(picks, start)
     def by_date(a, b):
         return F.when(a["select_dt"] < b["select_dt"], -1).when(a["select_dt"] > b["select_dt"], 1).otherwise(0)
 
