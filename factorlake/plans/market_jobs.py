@@ -73,7 +73,10 @@ def daily_panel(bars: DataFrame, days: DataFrame, companies: DataFrame, index_we
     Market-wide indicators are computed over all bars (the whole market),
     the price series over index members only.  The market tables and the
     industry breadth are calendar-sized (times the industry classification)
-    and are broadcast; the sentiment join is a shuffle on (code, date).
+    and are broadcast.  The company lookup grows with the number of listed
+    companies, so adaptive execution broadcasts it only when its measured
+    size is under the threshold; the sentiment join is a shuffle on
+    (code, date).
     """
     members = index_weights.select(F.col("con_code").alias("ts_code")).distinct()
     delisted = companies.where(F.col("list_status") == "D").select("ts_code")
@@ -88,7 +91,7 @@ def daily_panel(bars: DataFrame, days: DataFrame, companies: DataFrame, index_we
     ind = market.industry_breadth(flags, industry)
     code_industry = industry.select(six_digits("ts_code").alias("code"), "industry")
     mood = sentiment.select("code", "date", F.col("grades").alias("mood"))
-    out = (filled.join(F.broadcast(code_industry), "code", "left")
+    out = (filled.join(code_industry, "code", "left")
            .join(F.broadcast(liquidity), "date", "left")
            .join(F.broadcast(breadth), "date", "left")
            .join(F.broadcast(ind), ["date", "industry"], "left")

@@ -88,7 +88,9 @@ def stream_sentiment(spark: SparkSession, landing: str, companies: DataFrame, in
                      table: str, checkpoint: str | None = None, backup: str | None = None,
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the sentiment stream over ``landing`` until drained and return the history."""
-    members = F.broadcast(sent.member_companies(companies, index_weights))
+    # Index members grow with the listed companies; the join strategy is left
+    # to adaptive execution, which broadcasts them by measured size.
+    members = sent.member_companies(companies, index_weights)
     schema = spark.read.parquet(landing).schema
     source = log.file_stream(spark, landing, schema, max_files_per_trigger)
     checkpoint = checkpoint or f"{checkpoint_dir(spark).rstrip('/')}/stream_sentiment-{log.table_key(table)}"
