@@ -3,9 +3,15 @@
 Frames count a stock's own rows (suspended days are not rows).  A *full*
 statistic is NULL unless every one of the ``n`` rows of its frame holds a
 value, so warm-up rows never report a statistic of a shorter window.
+
+Spark re-aggregates a sliding frame for every row, so a statistic over the
+last ``n`` rows costs ``rows * n``.  For long frames the sums of a value are
+instead kept as running totals (one pass, constant work per row) and a
+frame's statistic is the difference of two totals ``n`` rows apart; see
+:func:`with_running_sums`.
 """
 
-from pyspark.sql import Column, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
@@ -42,3 +48,49 @@ def full_stddev_pop(value: Column, n: int, window: WindowSpec | None = None) ->
 def full_stddev_samp(value: Column, n: int, window: WindowSpec | None = None) -> Column:
     """Sample standard deviation over the last ``n`` rows, NULL unless all exist."""
     return _full(F.stddev_samp(value), value, n, window)
+
+
+def _names(name: str) -> tuple[str, str, str]:
+    return f"_n_{name}", f"_s_{name}", f"_q_{name}"
+
+
+def with_running_sums(df: DataFrame, values: dict, window: WindowSpec | None = None) -> DataFrame:
+    """Add running count, sum and sum of squares of each named value, per stock in date order.
+
+    ``values`` maps a short name to a column.  The totals feed
+    :func:`frame_count`, :func:`full_avg_of` and :func:`full_stddev_pop_of`.
+    """
+    frame = running(window)
+    cols = []
+    for name, value in values.items():
+        n, s, q = _names(name)
+        cols += [F.count(value).over(frame).alias(n),
+                 F.coalesce(F.sum(value).over(frame), F.lit(0.0)).alias(s),
+                 F.coalesce(F.sum(value * value).over(frame), F.lit(0.0)).alias(q)]
+    return df.select("*", *cols)
+
+
+def _between(total: str, lo: int, hi: int, window: WindowSpec | None) -> Column:
+    """Running ``total`` at ``lo`` rows back minus the total at ``hi`` rows back (``lo < hi``)."""
+    w = window or by_code()
+    upper = F.col(total) if lo == 0 else F.lag(total, lo).over(w)
+    return upper - F.coalesce(F.lag(total, hi).over(w), F.lit(0))
+
+
+def frame_count(name: str, first: int, last: int, window: WindowSpec | None = None) -> Column:
+    """Non-NULL values of ``name`` in the rows ``first`` to ``last`` back (``first >= last >= 0``)."""
+    return _between(_names(name)[0], last, first + 1, window)
+
+
+def full_avg_of(name: str, n: int, window: WindowSpec | None = None) -> Column:
+    """:func:`full_avg` from running totals."""
+    count, total, _ = _names(name)
+    return F.when(_between(count, 0, n, window) == n, _between(total, 0, n, window) / F.lit(float(n)))
+
+
+def full_stddev_pop_of(name: str, n: int, window: WindowSpec | None = None) -> Column:
+    """:func:`full_stddev_pop` from running totals."""
+    count, total, squares = _names(name)
+    mean = _between(total, 0, n, window) / F.lit(float(n))
+    var = _between(squares, 0, n, window) / F.lit(float(n)) - mean * mean
+    return F.when(_between(count, 0, n, window) == n, F.sqrt(F.greatest(var, F.lit(0.0))))

@@ -16,7 +16,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from factorlake.functions.frames import by_code, full_avg, full_stddev_pop, full_stddev_samp, trailing
+from factorlake.functions.frames import (by_code, frame_count, full_avg_of, full_stddev_pop_of, full_stddev_samp,
+                                         trailing, with_running_sums)
 
 MONTHS = (1, 3, 6, 12)
 ROWS_PER_MONTH = 22
@@ -64,13 +65,23 @@ def weighted_momentum_columns(months=MONTHS) -> list[Column]:
     """``momentum_reverse_{m}m``: mean of ``P_change * turnoverratio`` over ``22m`` rows.
 
     Not divided by total turnover; NULL unless all ``22m`` products exist.
+    Needs the running totals of :func:`with_factor_sums`.
     """
-    x = F.col("P_change") * F.col("turnoverratio")
-    return [full_avg(x, _w(m)).alias(f"momentum_reverse_{m}m") for m in months]
+    return [full_avg_of("wr", _w(m)).alias(f"momentum_reverse_{m}m") for m in months]
+
+
+def with_factor_sums(bars: DataFrame) -> DataFrame:
+    """Add the running totals the trailing-mean and deviation factors read.
+
+    Names: ``wr`` (``P_change * turnoverratio``), ``pc`` (``P_change``) and
+    ``to`` (``turnoverratio``); see :func:`factorlake.functions.frames.with_running_sums`.
+    """
+    return with_running_sums(bars, {"wr": F.col("P_change") * F.col("turnoverratio"),
+                                    "pc": F.col("P_change"), "to": F.col("turnoverratio")})
 
 
 def weighted_momentum(bars: DataFrame, months=MONTHS) -> DataFrame:
-    return bars.select("code", "date", *weighted_momentum_columns(months))
+    return with_factor_sums(bars).select("code", "date", *weighted_momentum_columns(months))
 
 
 PAST_GAPS = "_gaps"
@@ -96,14 +107,14 @@ def decayed_momentum_columns(months=MONTHS) -> list[Column]:
     ``d`` is the distance in rows to whichever of the previous ``22m - 1``
     rows has the ``P_change`` nearest today's, the oldest winning ties.  This
     is one damped term, not an exponential average.  Needs the ``_gaps``
-    column of :func:`with_past_gaps`.  NULL unless all earlier rows exist
+    column of :func:`with_past_gaps` and the totals of :func:`with_factor_sums`.  NULL unless all earlier rows exist
     with a change and today's change and turnover exist.
     """
     today = F.col("P_change")
     out = []
     for m in months:
         n = _w(m) - 1
-        complete = F.count("P_change").over(by_code().rowsBetween(-n, -1)) == n
+        complete = frame_count("pc", n, 1) == n
         gaps = F.slice(F.col(PAST_GAPS), -n, n)
         pos = F.array_position(gaps, F.array_min(gaps))
         d = F.lit(n + 1) - pos
@@ -113,25 +124,25 @@ def decayed_momentum_columns(months=MONTHS) -> list[Column]:
 
 
 def decayed_momentum(bars: DataFrame, months=MONTHS) -> DataFrame:
-    return with_past_gaps(bars, months).select("code", "date", *decayed_momentum_columns(months))
+    return with_past_gaps(with_factor_sums(bars), months).select("code", "date", *decayed_momentum_columns(months))
 
 
 def return_std_columns(months=MONTHS) -> list[Column]:
     """``rr_std_{m}m``: population standard deviation of ``P_change`` over ``22m`` rows."""
-    return [full_stddev_pop(F.col("P_change"), _w(m)).alias(f"rr_std_{m}m") for m in months]
+    return [full_stddev_pop_of("pc", _w(m)).alias(f"rr_std_{m}m") for m in months]
 
 
 def return_std(bars: DataFrame, months=MONTHS) -> DataFrame:
-    return bars.select("code", "date", *return_std_columns(months))
+    return with_factor_sums(bars).select("code", "date", *return_std_columns(months))
 
 
 def average_turnover_columns(months=MONTHS) -> list[Column]:
     """``avg_turnoverratio_{m}m``: mean turnover over ``22m`` rows, NULL unless all exist."""
-    return [full_avg(F.col("turnoverratio"), _w(m)).alias(f"avg_turnoverratio_{m}m") for m in months]
+    return [full_avg_of("to", _w(m)).alias(f"avg_turnoverratio_{m}m") for m in months]
 
 
 def average_turnover(bars: DataFrame, months=MONTHS) -> DataFrame:
-    return bars.select("code", "date", *average_turnover_columns(months))
+    return with_factor_sums(bars).select("code", "date", *average_turnover_columns(months))
 
 
 def log_return() -> Column:
