@@ -78,3 +78,16 @@ def test_advance_scores_stored_holdings_missing_from_the_new_top_list(spark):
     assert [r.select_code for r in got] == [["A", "B", "C"], ["A", "B", "D"]]
     again = sel.advance_pools(sel.advance_pools(stored, new), new).count()
     assert again == 2
+
+
+def test_rotation_of_landed_top_picks_matches_a_plain_fold(spark, small):
+    from factorlake.plans import selection_jobs
+
+    picks = selection_jobs.picks_of(spark, small)
+    got = {(r.remarks, r.select_dt): list(r.select_code) for r in sel.rotate_pools(picks).collect()}
+    rows = sorted(picks.collect(), key=lambda r: (r.remarks, r.select_dt))
+    assert len(got) == len(rows) > 0
+    for remarks in {r.remarks for r in rows}:
+        mine = [r for r in rows if r.remarks == remarks]
+        want = _fold([(list(r.select_code), dict(r.prob)) for r in mine])
+        assert [got[(remarks, r.select_dt)] for r in mine] == want
