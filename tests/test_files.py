@@ -6,7 +6,6 @@ import datetime as dt
 import os
 import tempfile
 
-from pyspark.sql import functions as F
 
 from factorlake.plans.common import bars_of
 from factorlake.sources.files import read_bar_files, read_pool_history, read_statement_files, write_pool_history
@@ -65,4 +64,3 @@ def test_pools_round_trip_and_python_literals(spark, tmp_path):
                        'alpha_hs300,2021-01-29,"[\'600000\', \'000001\']","{\'600000\': 0.75}"\n')
     row = read_pool_history(spark, str(literal)).first()
     assert row.select_code == ["600000", "000001"] and row.prob == {"600000": 0.75}
-    assert F is not None

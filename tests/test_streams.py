@@ -13,7 +13,6 @@ import time
 
 import pandas as pd
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
 
 from factorlake.streaming.bars import stream_bars
 from factorlake.streaming.sentiment import stream_sentiment
@@ -131,4 +130,3 @@ def test_stream_sentiment_keeps_previous_history_as_backup(spark, odd):
     versions = spark.read.parquet(os.path.join(scratch, "h", "history")).select("version").distinct().count()
     backups = spark.read.parquet(os.path.join(scratch, "backup")).select("version").distinct().count()
     assert versions > 1 and backups == versions
-    assert F is not None
