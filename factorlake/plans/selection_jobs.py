@@ -314,6 +314,38 @@ FROM c JOIN p ON p.select_dt = c.select_dt
 GROUP BY c.remarks, c.select_dt
 """
 
+# Pool rotation: a recursive walk over each strategy's periods in date order.
+# A held code outside this period's top list is an exit candidate scored by
+# its probability (1 when it has none); the lowest (earliest held on ties)
+# leaves and the first top-list code not held joins at the end.
+ROTATE_POOLS_SQL = f"""
+WITH RECURSIVE ordered AS (
+    SELECT *, row_number() OVER (PARTITION BY remarks ORDER BY select_dt) AS k FROM ({TOP_PICKS_SQL})
+),
+pools(remarks, k, pool) AS (
+    SELECT remarks, k, select_code FROM ordered WHERE k = 1
+    UNION ALL
+    SELECT remarks, k, CASE WHEN len(cands) = 0 OR newcomer IS NULL THEN pool
+                            ELSE list_append(remaining, newcomer) END
+    FROM (
+        SELECT *, list_filter(top, lambda c: NOT list_contains(remaining, c))[1] AS newcomer
+        FROM (
+            SELECT *, list_filter(pool, lambda c: c <> cands[list_position(scores, list_min(scores))]) AS remaining
+            FROM (
+                SELECT *, list_transform(cands, lambda c: coalesce(prob[c], 1.0)) AS scores
+                FROM (
+                    SELECT p.remarks, o.k, p.pool, o.select_code AS top, o.prob,
+                           list_filter(p.pool, lambda c: NOT list_contains(o.select_code, c)) AS cands
+                    FROM pools p JOIN ordered o ON o.remarks = p.remarks AND o.k = p.k + 1
+                )
+            )
+        )
+    )
+)
+SELECT o.remarks, o.select_dt, o.start_dt, o.end_dt, p.pool AS select_code
+FROM pools p JOIN ordered o ON o.remarks = p.remarks AND o.k = p.k
+"""
+
 HOLDING_RETURNS_SQL = f"""
 WITH picks AS ({TOP_PICKS_SQL}),
 h AS (SELECT remarks, select_dt, start_dt, end_dt, unnest(select_code) AS code FROM picks),

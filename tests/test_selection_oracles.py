@@ -24,6 +24,7 @@ CASES = [
     ("annualized_return", sj.annualized_return, sj.ANNUALIZED_RETURN_SQL, PERIOD),
     ("equity_curve", sj.equity_curve, sj.EQUITY_CURVE_SQL, ("remarks", "select_dt", "date")),
     ("performance_report", sj.performance_report, sj.PERFORMANCE_REPORT_SQL, PERIOD),
+    ("rotate_pools", sj.rotate_pools, sj.ROTATE_POOLS_SQL, PERIOD),
     ("roc_auc", sj.roc_auc, sj.ROC_AUC_SQL, ("select_dt",)),
     ("precision_at_cut", sj.precision_at_cut, sj.PRECISION_AT_CUT_SQL, ("select_dt",)),
 ]
@@ -32,3 +33,7 @@ CASES = [
 @pytest.mark.parametrize("name,job,sql,key", CASES, ids=[c[0] for c in CASES])
 def test_selection_matches_sql(spark, small, name, job, sql, key):
     assert assert_same(job(spark, small), sql, small, key=key) > 0
+
+
+def test_rotation_matches_sql_on_odd_tables(spark, odd):
+    assert assert_same(sj.rotate_pools(spark, odd), sj.ROTATE_POOLS_SQL, odd, key=PERIOD) > 0
