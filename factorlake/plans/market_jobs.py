@@ -89,13 +89,16 @@ def daily_panel(bars: DataFrame, days: DataFrame, companies: DataFrame, index_we
     liquidity = market.market_liquidity(bars, F.lit(companies.count()))
     breadth = market.market_breadth(flags)
     ind = market.industry_breadth(flags, industry)
-    code_industry = industry.select(six_digits("ts_code").alias("code"), "industry")
+    code_industry = companies.select(six_digits("ts_code").alias("code"), "industry")
     mood = sentiment.select("code", "date", F.col("grades").alias("mood"))
-    out = (filled.join(code_industry, "code", "left")
+    # A stock missing from the company master is skipped; one listed without
+    # an industry stays, with no industry breadth.  Days without news have mood 0.
+    out = (filled.join(code_industry, "code")
            .join(F.broadcast(liquidity), "date", "left")
            .join(F.broadcast(breadth), "date", "left")
            .join(F.broadcast(ind), ["date", "industry"], "left")
-           .join(mood, ["code", "date"], "left"))
+           .join(mood, ["code", "date"], "left")
+           .withColumn("mood", F.coalesce(F.col("mood"), F.lit(0.0))))
     return out.select(*PANEL_COLUMNS)
 
 
