@@ -50,10 +50,15 @@ def normalize_bar_columns(rows: DataFrame) -> DataFrame:
 
 
 def latest_landings(landed: DataFrame) -> DataFrame:
-    """One feed row per (ts_code, trade_date): the one with the greatest ``landed_at``."""
-    winner = F.max_by(F.struct(*_LANDED_MEASURES), "landed_at").alias("w")
-    return (landed.groupBy("ts_code", "trade_date").agg(winner)
-            .select("ts_code", "trade_date", "w.*"))
+    """One feed row per (ts_code, trade_date): the one with the greatest ``landed_at``.
+
+    Landings equal in stock, day and ``landed_at`` are identical rows, so
+    taking each measure at the greatest ``landed_at`` picks one whole row.
+    Per-column ``max_by`` keeps fixed-width buffers, which lets Spark use a
+    hash aggregate (no sort) on both sides of the shuffle.
+    """
+    return landed.groupBy("ts_code", "trade_date").agg(
+        *[F.max_by(c, "landed_at").alias(c) for c in _LANDED_MEASURES])
 
 
 def clean_bars(landed: DataFrame) -> DataFrame:
