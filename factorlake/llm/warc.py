@@ -21,6 +21,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import io
+import math
 import re
 import uuid
 import zlib
@@ -28,15 +29,15 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem, FileType
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from factorlake.session import checkpoint_dir
 
 MIN_REVISIT_BYTES = 1000
 #: Payload bytes of a shard, and compressed bytes after which a new file starts.
-SHARD_BYTES = 128 << 20
-FILE_BYTES = 64 << 20
+SHARD_BYTES = 64 << 20
+FILE_BYTES = 32 << 20
 #: Ids are dealt to shards in blocks of so many.
 BLOCK_IDS = 256
 CAPTURED = "2000-01-01T00:00:00Z"
@@ -79,18 +80,32 @@ def gzip_member(record: bytes) -> bytes:
 
 
 def planned(pages: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
-    """Every page with its payload, digest, shard and, if its payload recurs, the id that holds it."""
+    """Every page with its payload, digest and shard, and before each page whose payload recurs a row that
+    names the page that holds it.  Payloads move once, to their shard."""
     rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"),
                         F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary").alias("payload"))
-    rows = rows.withColumn("digest", F.sha1("payload")).withColumn(
-        "block", F.coalesce(F.floor(F.col("page_id") / BLOCK_IDS), F.lit(-(1 << 60))))
+    block = F.coalesce(F.floor(F.col("page_id") / BLOCK_IDS), F.lit(-(1 << 60)))
     # one row for each block of ids, so this single ordered pass stays small
     upto = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    shards = rows.groupBy("block").agg(F.sum(F.length("payload")).alias("size")).select(
+    borders = (rows.groupBy(block.alias("block")).agg(F.sum(F.length("payload")).alias("size")).select(
         "block", F.floor(F.coalesce(F.sum("size").over(upto), F.lit(0)) / shard_bytes).alias("shard"))
-    repeated = (rows.filter(F.length("payload") >= MIN_REVISIT_BYTES).groupBy("digest")
-                .agg(F.max("page_id").alias("response"), F.count("*").alias("copies")).filter("copies > 1"))
-    return rows.join(shards, "block").join(repeated, "digest", "left")
+        .groupBy("shard").agg(F.min("block").alias("from")).orderBy("from").toPandas())
+    # one number for each shard: eight bytes for every shard_bytes of payload
+    starts = borders["from"].tolist() or [0]
+    step = math.isqrt(len(starts)) + 1
+
+    def passed(own: Column) -> Column:
+        return F.aggregate(own, F.lit(0).cast("long"), lambda n, x: n + (x <= F.col("block")).cast("long"))
+    # every step-th border first, then the borders after the last one passed
+    digested = (rows.withColumn("digest", F.sha1("payload")).withColumn("block", block)
+                .withColumn("shard", (F.greatest(passed(F.array(*map(F.lit, starts[::step]))), F.lit(1)) - 1) * step)
+                .withColumn("shard", F.col("shard") + passed(F.slice(
+                    F.array(*map(F.lit, starts)), (F.col("shard") + 1).cast("int"), F.lit(step))))).drop("block")
+    narrow = digested.filter(F.length("payload") >= MIN_REVISIT_BYTES).select("shard", "page_id", "digest")
+    repeated = (narrow.groupBy("digest").agg(F.max("page_id").alias("response"), F.count("*").alias("copies"))
+                .filter("copies > 1"))
+    return digested.withColumn("response", F.lit(None).cast("long")).withColumn("is_page", F.lit(True)).unionByName(
+        narrow.join(repeated, "digest").withColumn("is_page", F.lit(False)), allowMissingColumns=True)
 
 
 class _Files:
@@ -137,7 +152,7 @@ def write_archives(pages: DataFrame, folder: str, shard_bytes: int = SHARD_BYTES
     system.create_dir(f"{path}/_writing", recursive=True)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, before = None, None
+        files, before, repeated = None, None, None
         for batch in batches:
             for row in batch.to_pylist():
                 if files is None or files.shard != row["shard"]:
@@ -146,17 +161,20 @@ def write_archives(pages: DataFrame, folder: str, shard_bytes: int = SHARD_BYTES
                         yield _table(files.done, _MANIFEST_NAMES, _MANIFEST_TYPES)
                     files, before = _Files(folder, row["shard"], file_bytes), None
                 own = (row["page_id"], row["digest"])
-                revisit = row["copies"] is not None and (row["page_id"] != row["response"] or own == before)
+                if not row["is_page"]:
+                    repeated, response = own, row["response"]
+                    continue
+                revisit = own == repeated and (row["page_id"] != response or own == before)
                 before = own
                 files.add(gzip_member(warc_record(row["page_id"], row["url"], row["payload"], row["digest"],
-                                                  row["response"], revisit)))
+                                                  response if revisit else None, revisit)))
         if files:
             files.close()
             yield _table(files.done, _MANIFEST_NAMES, _MANIFEST_TYPES)
 
     checkpoint_dir(spark)
     ordered = planned(pages, shard_bytes).repartitionByRange("shard").sortWithinPartitions(
-        "shard", "page_id", "digest", "url")
+        "shard", "page_id", "digest", "is_page", "url")
     # the checkpoint fixes which attempt's files count before any is renamed
     written = ordered.mapInArrow(write, _MANIFEST).checkpoint()
 
