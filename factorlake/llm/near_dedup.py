@@ -123,7 +123,8 @@ def candidate_links(distinct: DataFrame, similarity: float) -> DataFrame:
 
     def compared(rows: DataFrame) -> DataFrame:
         return (rows.join(distinct, "doc").repartition("key", "part")
-                .sortWithinPartitions("key", "part", F.xxhash64("doc", "key"))
+                # one order for all buckets: copies then meet the same few centres everywhere
+                .sortWithinPartitions("key", "part", F.xxhash64("doc"), "doc")
                 .mapInArrow(_compare(similarity - SLACK), "key long, a long, b long"))
 
     first = compared(met.withColumn("part", F.pmod(F.xxhash64("doc"), F.col("parts")))).checkpoint()
