@@ -129,7 +129,7 @@ def extend_market_state(stored: DataFrame, bars: DataFrame, lookback: int = STAT
     are kept as context for the rolling windows (a per-stock top-k that Spark
     limits before the shuffle), then only the new rows are returned.
     """
-    latest = stored.select(F.max("date")).scalar()
+    latest = stored.agg(F.max("date")).first()[0]
     if latest is None:
         return market_state(bars)
     cut = F.lit(latest).cast("date")

@@ -133,6 +133,7 @@ def fit_forest(spark: SparkSession, root: str, select_dt=None) -> DataFrame:
 
 
 DEPTHS = (6, 8, 10, 12, 14)
+SEARCH_ROUNDS = 20  # the same for every depth, so that only depth differs
 
 
 def search_depth(spark: SparkSession, root: str, select_dt=None, depths=DEPTHS) -> DataFrame:
@@ -143,7 +144,7 @@ def search_depth(spark: SparkSession, root: str, select_dt=None, depths=DEPTHS)
     valid = labelled.where(F.col("is_valid"))
     results = []
     for depth in depths:
-        spec = md.ModelSpec("boosted", {**md.BOOSTED.params, "maxDepth": depth})
+        spec = md.ModelSpec("boosted", {**md.BOOSTED.params, "maxDepth": depth, "maxIter": SEARCH_ROUNDS})
         model = md.fit(spec, labelled)
         scored = md.score(model, valid, ("code", "date", "target"))
         auc = grouped_auc(scored.select(F.lit(depth).alias("depth"), "prob", (F.col("target") > 0).alias("t")),
@@ -171,7 +172,7 @@ RUN_COLUMNS = ("remarks", "select_dt", "start_dt", "end_dt", *perf.METRIC_COLUMN
 
 
 def walk_forward_selection(spark: SparkSession, root: str, first_month: str = FIRST_RUN_MONTH,
-                           n: int = sel.DEFAULT_PICKS, spec: md.ModelSpec = md.BOOSTED,
+                           n: int = sel.DEFAULT_PICKS, spec: md.ModelSpec = md.MONTHLY_BOOSTED,
                            out: str | None = None) -> DataFrame:
     """The monthly walk-forward run: refit, score, pick, evaluate and rotate per strategy.
 

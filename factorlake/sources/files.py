@@ -36,7 +36,7 @@ def read_bar_files(spark: SparkSession, folder: str) -> DataFrame:
     column order); columns are matched by its names, so any such order reads
     the same.  Returns ``code, date`` and the bar measures present.
     """
-    raw = (spark.read.option("header", True).option("recursiveFileLookup", True)
+    raw = (spark.read.option("header", True).option("enforceSchema", False).option("recursiveFileLookup", True)
            .option("pathGlobFilter", "*.csv").csv(folder))
     present = [c for c in BY_CODE_COLUMNS if c in raw.columns and c != "date"]
     return raw.select(

@@ -79,9 +79,9 @@ def new_rows(landed: DataFrame, marks: DataFrame | None) -> DataFrame:
     return normalize_bar_columns(kept.select("w.*")).select(*STORED_COLUMNS)
 
 
-def apply_batch(spark: SparkSession, table: str, batch: DataFrame, batch_id: int) -> None:
+def apply_batch(spark: SparkSession, table: str, batch: DataFrame, batch_id: int, checkpoint: str) -> None:
     """Apply one micro-batch: append its new rows to the stored table, once."""
-    if log.is_applied(spark, table, batch_id):
+    if log.is_applied(spark, table, batch_id, checkpoint):
         return
     marks = stored_marks(spark, table)
     rows = new_rows(batch, marks)
@@ -91,7 +91,7 @@ def apply_batch(spark: SparkSession, table: str, batch: DataFrame, batch_id: int
     written = spark.read.parquet(folder)
     state = f"{table.rstrip('/')}/marks/{tag}"
     next_marks(marks, written).write.mode("errorifexists").parquet(state)
-    log.record(spark, table, batch_id, folder, None, None, state)
+    log.record(spark, table, batch_id, folder, None, None, checkpoint, state)
 
 
 def stream_bars(spark: SparkSession, landing: str, table: str, checkpoint: str | None = None,
@@ -104,7 +104,7 @@ def stream_bars(spark: SparkSession, landing: str, table: str, checkpoint: str |
     schema = spark.read.parquet(landing).schema
     source = log.file_stream(spark, landing, schema, max_files_per_trigger)
     checkpoint = checkpoint or f"{checkpoint_dir(spark).rstrip('/')}/stream_bars-{log.table_key(table)}"
-    query = (source.writeStream.foreachBatch(lambda df, i: apply_batch(spark, table, df, i))
+    query = (source.writeStream.foreachBatch(lambda df, i: apply_batch(spark, table, df, i, checkpoint))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
     stored = read_stored(spark, table)

@@ -7,7 +7,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
-LOG_SCHEMA = "batch BIGINT, folder STRING, low STRING, high STRING, state STRING"
+LOG_SCHEMA = "batch BIGINT, folder STRING, low STRING, high STRING, state STRING, checkpoint STRING, micro BIGINT"
 
 
 def table_key(table: str) -> str:
@@ -37,10 +37,14 @@ def applied(spark: SparkSession, table: str) -> DataFrame:
         return spark.createDataFrame([], LOG_SCHEMA)
 
 
-def is_applied(spark: SparkSession, table: str, batch: int) -> bool:
-    """Whether the record of ``batch`` was written in full (asked of the file system, not a job)."""
-    fs, path = _fs(spark, f"{_record_path(table, batch)}/_SUCCESS")
-    return fs.exists(path)
+def is_applied(spark: SparkSession, table: str, batch: int, checkpoint: str) -> bool:
+    """Whether the stream of ``checkpoint`` has already applied its micro-batch ``batch``.
+
+    A restart repeats the last micro-batch at most.  A new checkpoint counts
+    from 0 again, so numbers mean something only together with it.
+    """
+    last = last_record(spark, table)
+    return last is not None and last["checkpoint"] == checkpoint and last["micro"] >= batch
 
 
 def applied_batches(spark: SparkSession, table: str) -> list[int]:
@@ -64,16 +68,18 @@ def last_record(spark: SparkSession, table: str):
     return spark.read.schema(LOG_SCHEMA).parquet(_record_path(table, batches[-1])).first()
 
 
-def record(spark: SparkSession, table: str, batch: int, folder: str, low, high, state: str | None = None
-           ) -> None:
-    """Mark micro-batch ``batch`` applied; written after its data, so a crash before it re-runs the batch.
+def record(spark: SparkSession, table: str, batch: int, folder: str, low, high, checkpoint: str,
+           state: str | None = None) -> None:
+    """Mark micro-batch ``batch`` of ``checkpoint`` applied; written after its data, so a crash before it re-runs it.
 
     ``state`` names a folder holding whatever the next micro-batch needs
     (such as per-key high-water marks), so it never rescans the table.
     """
-    row = [(int(batch), folder, None if low is None else str(low), None if high is None else str(high), state)]
+    number = max(applied_batches(spark, table), default=-1) + 1
+    row = [(number, folder, None if low is None else str(low), None if high is None else str(high), state,
+            checkpoint, int(batch))]
     spark.createDataFrame(row, LOG_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(
-        _record_path(table, batch))
+        _record_path(table, number))
 
 
 def file_stream(spark: SparkSession, landing: str, schema, max_files_per_trigger: int | None = None

@@ -30,7 +30,7 @@ def _mean(values: Column) -> Column:
 
 def day_totals(events: DataFrame, members: DataFrame) -> DataFrame:
     """``code, date, fetch_day, totals``: the distinct payload totals of each fetch day."""
-    totals = sent.payload_day_totals(events).join(members, "name_key")
+    totals = sent.payload_day_totals(events, by_fetch_day=True).join(members, "name_key")
     return totals.groupBy("code", "date", F.to_date("fetched_at").alias("fetch_day")).agg(
         F.collect_set("total").alias("totals"))
 
@@ -65,9 +65,9 @@ def read_history(spark: SparkSession, table: str) -> DataFrame | None:
 
 
 def apply_batch(spark: SparkSession, table: str, batch: DataFrame, batch_id: int, members: DataFrame,
-                backup: str | None) -> None:
+                backup: str | None, checkpoint: str) -> None:
     """Merge one micro-batch into the history, once; fetch days already applied are skipped."""
-    if log.is_applied(spark, table, batch_id):
+    if log.is_applied(spark, table, batch_id, checkpoint):
         return
     last = log.last_record(spark, table)
     done = None if last is None else last["high"]
@@ -76,12 +76,12 @@ def apply_batch(spark: SparkSession, table: str, batch: DataFrame, batch_id: int
         events = events.where(F.col("_day") > F.lit(done).cast("date"))
     span = events.agg(F.min("_day"), F.max("_day")).first()
     if span[1] is None:
-        log.record(spark, table, batch_id, None if last is None else last["folder"], None, done)
+        log.record(spark, table, batch_id, None if last is None else last["folder"], None, done, checkpoint)
         return
     history = read_history(spark, table)
     version = publish_version(merge(history, day_totals(events.drop("_day"), members)),
                               f"{table.rstrip('/')}/history", backup)
-    log.record(spark, table, batch_id, version, span[0], span[1])
+    log.record(spark, table, batch_id, version, span[0], span[1], checkpoint)
 
 
 def stream_sentiment(spark: SparkSession, landing: str, companies: DataFrame, index_weights: DataFrame,
@@ -95,7 +95,7 @@ def stream_sentiment(spark: SparkSession, landing: str, companies: DataFrame, in
     source = log.file_stream(spark, landing, schema, max_files_per_trigger)
     checkpoint = checkpoint or f"{checkpoint_dir(spark).rstrip('/')}/stream_sentiment-{log.table_key(table)}"
     query = (source.writeStream
-             .foreachBatch(lambda df, i: apply_batch(spark, table, df, i, members, backup))
+             .foreachBatch(lambda df, i: apply_batch(spark, table, df, i, members, backup, checkpoint))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
     history = read_history(spark, table)

@@ -85,3 +85,17 @@ def test_walk_forward_run_keeps_its_promises(spark, small):
         assert all(0.0 <= p <= 1.0 for p in dict(r.prob).values())
         assert 0.0 <= r.precision <= 1.0 and 0.0 <= r.auc <= 1.0
     assert set(run["remarks"]) <= set(index_of)
+
+
+def test_default_boosting_grows_many_trees_that_beat_one(spark):
+    rows = _planted(spark)
+    valid = rows.where(F.col("is_valid"))
+
+    def auc(model):
+        scored = md.score(model, valid, ("code", "date", "target"))
+        return grouped_auc(scored.select(F.lit(1).alias("g"), "prob", (F.col("target") > 0).alias("t")),
+                           "g", "prob", "t").first()["auc"]
+    model = md.fit(md.BOOSTED, rows)
+    one = md.fit(md.ModelSpec("boosted", {**md.BOOSTED.params, "maxIter": 1}), rows)
+    assert model.getNumTrees >= md.FIRST_ROUNDS and one.getNumTrees == 1
+    assert auc(model) > auc(one)

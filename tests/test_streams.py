@@ -79,10 +79,10 @@ def _sentiment_by_replay(events: pd.DataFrame, companies: pd.DataFrame, weights:
     ok["date"] = pd.to_datetime(ok["event_date"], format="%Y-%m-%d", errors="coerce").dt.date
     ok = ok[ok["date"].notna()]
     ok["name"] = ok["fullname"].str.strip()
-    totals = ok.groupby(["payload_id", "name", "date"], as_index=False).agg(
-        total=("grade", lambda g: g.sum(min_count=1)), fetched_at=("fetched_at", "min"))
+    ok["day"] = ok["fetched_at"].dt.date
+    totals = ok.groupby(["payload_id", "name", "date", "day"], as_index=False).agg(
+        total=("grade", lambda g: g.sum(min_count=1)))
     totals["total"] = totals["total"].round(4)
-    totals["day"] = totals["fetched_at"].dt.date
     history: dict = {}
     for _, day in sorted(totals.groupby("day"), key=lambda kv: kv[0]):
         pooled: dict = {}
@@ -130,3 +130,17 @@ def test_stream_sentiment_keeps_previous_history_as_backup(spark, odd):
     versions = spark.read.parquet(os.path.join(scratch, "h", "history")).select("version").distinct().count()
     backups = spark.read.parquet(os.path.join(scratch, "backup")).select("version").distinct().count()
     assert versions > 1 and backups == versions
+
+
+def test_a_new_checkpoint_applies_files_landed_since(spark, odd):
+    scratch = tempfile.mkdtemp(prefix="stream-bars-new-")
+    landing, table = os.path.join(scratch, "landing"), os.path.join(scratch, "t")
+    bars = pq.read_table(os.path.join(odd, "daily_bars.parquet"))
+    early = bars.column("batch_id").to_pandas() < bars.column("batch_id").to_pandas().median()
+    os.makedirs(landing)
+    pq.write_table(bars.filter(early.to_numpy()), os.path.join(landing, "a.parquet"))
+    stream_bars(spark, landing, table, checkpoint=os.path.join(scratch, "ck1"))
+    pq.write_table(bars.filter(~early.to_numpy()), os.path.join(landing, "b.parquet"))
+    restarted = stream_bars(spark, landing, table, checkpoint=os.path.join(scratch, "ck2"))
+    whole = stream_bars(spark, landing, os.path.join(scratch, "t2"), checkpoint=os.path.join(scratch, "ck3"))
+    assert restarted.exceptAll(whole).count() == 0 and whole.exceptAll(restarted).count() == 0
