@@ -89,7 +89,7 @@ def signed(docs: DataFrame) -> DataFrame:
 
 
 def _compare(least: float):
-    """Links from each row to the centres of its bucket and part; rows that resemble no centre become one."""
+    """A link from each row to the likest centre of its bucket and part; rows that resemble none become one."""
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group, ids, centres = None, [], np.empty((64, COORDINATES), np.uint16)
         for batch in batches:
@@ -98,9 +98,10 @@ def _compare(least: float):
                 if (key, part) != group:
                     group, ids = (key, part), []
                 own = np.frombuffer(raw, np.uint16)
-                alike = np.flatnonzero((centres[:len(ids)] == own).sum(1) >= least * COORDINATES)
-                out += [(key, doc, ids[k]) for k in alike.tolist()]
-                if not alike.size:
+                agreed = (centres[:len(ids)] == own).sum(1)
+                if ids and agreed.max() >= least * COORDINATES:
+                    out.append((key, doc, ids[int(agreed.argmax())]))
+                else:
                     if len(ids) == len(centres):
                         centres = np.concatenate([centres, np.empty_like(centres)])
                     centres[len(ids)] = own
