@@ -31,6 +31,9 @@ _BITS = 20
 #: Tokens tagged together, and those beside them that only lend context.  A neighbour's
 #: influence halves with every token at least, so the borders of a stretch don't show.
 STRETCH, CONTEXT = 224, 16
+#: Labelled texts, and stretches of them, worked on together while fitting, so that the driver holds few temporary copies.
+TEXTS_AT_ONCE = 250
+STRETCHES_AT_ONCE = 512
 #: Evidence, in nats, that a feature must have against chance.
 MIN_EVIDENCE = 16.0
 _OUTSIDE = -20.0
@@ -101,10 +104,12 @@ def marginals(field: Field, slots: np.ndarray, first: np.ndarray) -> np.ndarray:
 def token_labels(slots: np.ndarray, first: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """Tokens of toxic documents with a feature that toxic documents hold far more often than chance allows."""
     row = np.repeat(np.arange(toxic.size), np.diff(first))
-    seen = np.unique((row.astype(np.int64) << _BITS) | slots)
-    of, feature = toxic[seen >> _BITS], seen & ((1 << _BITS) - 1)
-    there = np.bincount(feature[of], minlength=1 << _BITS)
-    total = np.bincount(feature, minlength=1 << _BITS)
+    there, total = np.zeros(1 << _BITS, np.int64), np.zeros(1 << _BITS, np.int64)
+    for kind in slots:
+        seen = np.unique((row << _BITS) | kind)
+        of, feature = toxic[seen >> _BITS], seen & ((1 << _BITS) - 1)
+        there += np.bincount(feature[of], minlength=1 << _BITS)
+        total += np.bincount(feature, minlength=1 << _BITS)
     share, base = there / np.maximum(total, 1), max(toxic.mean(), 1e-6)
     with np.errstate(divide="ignore", invalid="ignore"):
         evidence = there * np.log(share / base) + (total - there) * np.log((1 - share) / (1 - base) + 1e-12)
@@ -112,40 +117,52 @@ def token_labels(slots: np.ndarray, first: np.ndarray, toxic: np.ndarray) -> np.
     return telling[slots].any(0) & toxic[row]
 
 
-def distinct_texts(slots: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Rows without an earlier near copy, told by the smallest of their five-word hashes under two orders."""
-    keep = np.ones(first.size - 1, bool)
-    hashes, row = shingle_hashes(mix(slots[0].astype(np.uint64)), first, 5)
-    if not hashes.size:
-        return keep
-    begin = np.flatnonzero(np.diff(row, prepend=-1))
-    for order in (hashes, mix(hashes)):
-        _, earliest = np.unique(np.minimum.reduceat(order, begin), return_index=True)
-        late = np.ones(begin.size, bool)
-        late[earliest] = False
-        keep[row[begin[late]]] = False
+def _parts(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Feature slots and first tokens of a few texts at a time, in order."""
+    for at in range(0, len(texts), TEXTS_AT_ONCE):
+        yield tokens(*utf8(texts.slice(at, TEXTS_AT_ONCE)))[2:]
+
+
+def distinct_texts(texts: pa.Array) -> np.ndarray:
+    """False for texts with an earlier near copy, told by the smallest of their five-word hashes under two orders."""
+    keep = np.ones(len(texts), bool)
+    smallest, at = [], 0
+    for slots, first in _parts(texts):
+        hashes, row = shingle_hashes(mix(slots[0].astype(np.uint64)), first, 5)
+        if hashes.size:
+            begin = np.flatnonzero(np.diff(row, prepend=-1))
+            smallest.append((row[begin] + at, *(np.minimum.reduceat(h, begin) for h in (hashes, mix(hashes)))))
+        at += first.size - 1
+    if smallest:
+        row, *orders = (np.concatenate(x) for x in zip(*smallest))
+        for order in orders:
+            late = np.ones(row.size, bool)
+            late[np.unique(order, return_index=True)[1]] = False
+            keep[row[late]] = False
     return keep
 
 
 def fit(texts: pa.Array, toxic: np.ndarray, rounds: int = 30, rate: float = 0.5, decay: float = 1e-6) -> Field:
     """Fit the field to document labels by gradient ascent on the likelihood of the token labels."""
-    _, _, slots, first = tokens(*utf8(texts))
-    keep = distinct_texts(slots, first)
-    row = np.repeat(np.arange(toxic.size), np.diff(first))
-    own_slots, own_first = slots[:, keep[row]], np.concatenate([[0], np.cumsum(np.diff(first)[keep])])
-    label = token_labels(own_slots, own_first, toxic[keep]).astype(float)
     field = Field(np.zeros(1 << _BITS), np.array([[0.0, -3.0], [0.0, 0.0]]), np.array([-2.0, 4.0, 1.0]))
-    if own_slots.shape[1]:
-        _ascend(field, own_slots, own_first, label, rounds, rate, decay)
-    field.score = _fit_score(evidence_of(marginals(field, slots, first), first), toxic.astype(float))
+    keep = distinct_texts(texts)
+    own = list(_parts(texts.filter(pa.array(keep))))
+    slots = np.concatenate([part for part, _ in own], axis=1)
+    first = np.cumsum(np.concatenate([[0], *(np.diff(f) for _, f in own)]))
+    del own
+    if slots.shape[1]:
+        _ascend(field, slots, first, token_labels(slots, first, toxic[keep]), rounds, rate, decay)
+    del slots
+    evidence = [evidence_of(marginals(field, part, f), f) for part, f in _parts(texts)]
+    field.score = _fit_score(np.concatenate(evidence, axis=1), toxic.astype(float))
     return field
 
 
 def _ascend(field: Field, slots: np.ndarray, first: np.ndarray, label: np.ndarray,
             rounds: int, rate: float, decay: float) -> None:
     at, inside = stretches(first)
-    at = np.where(inside, at, 0)
-    truth = np.where(inside, label[at], 0)
+    at = np.where(inside, at, 0).astype(np.int32)
+    truth = inside & label[at]
     # stretches without a labelled token are many and alike: the first of them stand for all, by weight
     some = truth.any(0)
     plain = np.flatnonzero(~some)[:4 * int(some.sum()) + 200]
@@ -154,17 +171,21 @@ def _ascend(field: Field, slots: np.ndarray, first: np.ndarray, label: np.ndarra
     at, inside, truth = at[:, chosen], inside[:, chosen], truth[:, chosen]
     pairs = np.stack([[((truth[:-1] == a) & (truth[1:] == b)) for b in (0, 1)] for a in (0, 1)])
     own = slots[:, at]
-    used = own[:, inside].ravel()
     power, turned = np.full(field.weights.size, 1e-8), np.full((2, 2), 1e-8)
+    groups = [slice(k, k + STRETCHES_AT_ONCE) for k in range(0, chosen.size, STRETCHES_AT_ONCE)]
+    error = np.zeros(at.shape)
     for _ in range(rounds):
-        emit = np.where(inside, field.weights[own].sum(0), _OUTSIDE)
-        ahead, back = messages(emit, field.moves)
-        error = ((truth - _sigmoid(ahead + back)) * weight)[inside]
-        step = np.bincount(used, np.tile(error, len(slots)), minlength=power.size) - decay * field.weights
-        both = np.stack([[a * ahead[:-1] + field.moves[a, b] + b * (emit[1:] + back[1:]) for b in (0, 1)]
-                         for a in (0, 1)])
-        both = np.exp(both - both.max((0, 1)))
-        turn = ((pairs - both / both.sum((0, 1))) * weight).sum((2, 3))
+        turn = np.zeros((2, 2))
+        for g in groups:
+            emit = np.where(inside[:, g], sum(field.weights[kind[:, g]] for kind in own), _OUTSIDE)
+            ahead, back = messages(emit, field.moves)
+            error[:, g] = (truth[:, g] - _sigmoid(ahead + back)) * weight[g]
+            both = np.stack([[a * ahead[:-1] + field.moves[a, b] + b * (emit[1:] + back[1:]) for b in (0, 1)]
+                             for a in (0, 1)])
+            both = np.exp(both - both.max((0, 1)))
+            turn += ((pairs[..., g] - both / both.sum((0, 1))) * weight[g]).sum((2, 3))
+        step = sum(np.bincount(kind[inside], error[inside], minlength=power.size) for kind in own)
+        step -= decay * field.weights
         power += step ** 2
         turned += turn ** 2
         field.weights += rate * step / np.sqrt(power)
