@@ -127,9 +127,33 @@ def test_stream_sentiment_keeps_previous_history_as_backup(spark, odd):
     stream_sentiment(spark, landing, companies, weights, os.path.join(scratch, "h"),
                      checkpoint=os.path.join(scratch, "ck"), backup=os.path.join(scratch, "backup"),
                      max_files_per_trigger=1)
-    versions = spark.read.parquet(os.path.join(scratch, "h", "history")).select("version").distinct().count()
-    backups = spark.read.parquet(os.path.join(scratch, "backup")).select("version").distinct().count()
-    assert versions > 1 and backups == versions
+    versions = spark.read.parquet(os.path.join(scratch, "h", "history"))
+    backups = spark.read.parquet(os.path.join(scratch, "backup"))
+    names = sorted(r[0] for r in versions.select("version").distinct().collect())
+    saved = sorted(r[0] for r in backups.select("version").distinct().collect())
+    assert len(names) > 1 and len(saved) == len(names) - 1
+    previous = versions.where(versions.version == names[-2]).drop("version")
+    backup = backups.where(backups.version == saved[-1]).drop("version")
+    assert previous.exceptAll(backup).count() == 0 and backup.exceptAll(previous).count() == 0
+
+
+def test_late_and_split_payloads_give_the_same_history(spark, odd):
+    scratch = tempfile.mkdtemp(prefix="stream-sent-late-")
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    events = pq.read_table(os.path.join(odd, "news_events.parquet")).to_pandas()
+    companies = spark.read.parquet(os.path.join(odd, "companies.parquet"))
+    weights = spark.read.parquet(os.path.join(odd, "index_weights.parquet"))
+    # every second row comes first, the rest of the same payloads and days a run later, with a new checkpoint
+    for run in (0, 1):
+        events.iloc[run::2].to_parquet(os.path.join(landing, f"{run}.parquet"), index=False)
+        got = stream_sentiment(spark, landing, companies, weights, os.path.join(scratch, "h"),
+                               checkpoint=os.path.join(scratch, f"ck{run}")).toPandas()
+    want = _sentiment_by_replay(events, pq.read_table(os.path.join(odd, "companies.parquet")).to_pandas(),
+                                pq.read_table(os.path.join(odd, "index_weights.parquet")).to_pandas())
+    got_map = {(r.code, r.date): r.grades for r in got.itertuples(index=False)}
+    assert len(got) == len(got_map) and set(got_map) == set(want)
+    assert all(pd.isna(got_map[k]) if want[k] is None else abs(got_map[k] - want[k]) < 1e-9 for k in want)
 
 
 def test_a_new_checkpoint_applies_files_landed_since(spark, odd):
