@@ -46,7 +46,7 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     docs = _table(spark, root, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     labels = _table(spark, root, "labels").filter(~held_out).select("doc_id", "toxic")
-    field = toxicity.fit_field(docs.select("doc_id", "text").join(labels, "doc_id"))
+    field = toxicity.fit_field(docs, labels)
     return toxicity.scored(docs, field).select(
         "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"), "spans")

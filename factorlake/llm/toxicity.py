@@ -209,11 +209,16 @@ def _fit_score(x: np.ndarray, y: np.ndarray, steps: int = 25) -> np.ndarray:
     return w
 
 
-def fit_field(labelled: DataFrame, max_labelled: int = MAX_LABELLED) -> Field:
-    """Fit on a bounded sample of rows with ``doc_id``, ``text`` and ``toxic`` (0 or 1)."""
-    sample = (labelled.filter("text IS NOT NULL AND toxic IS NOT NULL")
-              .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(max_labelled)
-              .select("text", F.col("toxic").cast("int").alias("toxic")).toArrow().combine_chunks())
+def fit_field(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> Field:
+    """Fit on the texts of a bounded sample of ``labels`` (``doc_id`` and ``toxic``, 0 or 1).
+
+    The sample is drawn from the labels alone, so no other text leaves its partition.
+    """
+    order = (F.xxhash64("doc_id"), "doc_id", "toxic")
+    drawn = (labels.filter("doc_id IS NOT NULL AND toxic IS NOT NULL").orderBy(*order).limit(max_labelled)
+             .select("doc_id", F.col("toxic").cast("int").alias("toxic")))
+    sample = (docs.select("doc_id", "text").filter("text IS NOT NULL").join(F.broadcast(drawn), "doc_id")
+              .orderBy(*order, "text").limit(max_labelled).select("text", "toxic").toArrow().combine_chunks())
     if not sample.num_rows:
         return Field(np.zeros(1 << _BITS), np.zeros((2, 2)), np.array([-2.0, 4.0, 1.0]))
     return fit(sample.column("text").chunk(0), sample.column("toxic").to_numpy() == 1)

@@ -177,7 +177,7 @@ def test_toxic_words_are_learned_from_document_labels(spark, nothing):
     data = [(i, _words(i, 80) + (f" zzgrob{'aeiou'[i % 5]} " if i % 8 == 0 else " ") + _words(i + 5000, 40),
              int(i % 8 == 0)) for i in range(800)]
     table = spark.createDataFrame(data, "doc_id long, text string, toxic int")
-    field = toxicity.fit_field(table.filter("doc_id < 560"))
+    field = toxicity.fit_field(table.drop("toxic"), table.filter("doc_id < 560").select("doc_id", "toxic"))
     found = toxicity.scored(table.filter("doc_id >= 560"), field).collect()
     assert sum((r.score >= 0.5) == (r.doc_id % 8 == 0) for r in found) >= 0.97 * len(found)
     hit = next(r for r in found if r.doc_id % 8 == 0)
