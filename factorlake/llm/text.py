@@ -22,6 +22,7 @@ _IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
 
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
+_STEP = 4096
 
 
 def blocks(batches: Iterator[pa.RecordBatch], column: str = "text",
@@ -90,13 +91,11 @@ def lines(data: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
     return starts, ends, first
 
 
-@lru_cache(maxsize=2)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    def powers(base):
-        out = np.full(size, base, np.uint64)
-        out[0] = 1
-        return np.cumprod(out, dtype=np.uint64)
-    return powers(_MULTIPLIER), powers(_INVERSE)
+def _powers(base: int, count: int) -> np.ndarray:
+    """``base`` to the powers 0 to ``count - 1``, modulo 2 ** 64."""
+    out = np.full(count, base & ((1 << 64) - 1), np.uint64)
+    out[0] = 1
+    return np.cumprod(out, dtype=np.uint64)
 
 
 @lru_cache(maxsize=1)
@@ -115,14 +114,22 @@ def mix(values: np.ndarray) -> np.ndarray:
 def span_hasher(data: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
     """A function from starts and ends to a 64-bit hash of each byte span, the same wherever the span stands.
 
-    One running total of byte values times powers serves all spans.
+    One running total of byte values times powers serves all spans.  A power is
+    the product of a coarse and a fine one, so only two short tables are kept.
     """
-    powers, inverses = _powers(1 << max(16, int(data.size).bit_length()))
-    total = np.zeros(data.size + 1, np.uint64)
-    np.cumsum(_byte_values()[data] * powers[:data.size], out=total[1:])
+    steps = data.size // _STEP + 1
+    coarse, fine = _powers(pow(_MULTIPLIER, _STEP, 1 << 64), steps), _powers(_MULTIPLIER, _STEP)
+    coarse_back, fine_back = _powers(pow(_INVERSE, _STEP, 1 << 64), steps), _powers(_INVERSE, _STEP)
+    total = np.zeros(steps * _STEP + 1, np.uint64)
+    total[1:data.size + 1] = _byte_values()[data]
+    grid = total[1:].reshape(steps, _STEP)
+    grid *= fine
+    grid *= coarse[:, None]
+    np.cumsum(total, out=total)
 
     def hashes(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return mix((total[ends] - total[starts]) * inverses[starts] + (ends - starts).astype(np.uint64))
+        inverse = coarse_back[starts // _STEP] * fine_back[starts % _STEP]
+        return mix((total[ends] - total[starts]) * inverse + (ends - starts).astype(np.uint64))
     return hashes
 
 
