@@ -132,4 +132,21 @@ def performance_report(picks: DataFrame, holdings: DataFrame) -> DataFrame:
     return joined.select(
         "remarks", "select_dt", "start_dt", "end_dt",
         *[F.when(zero, F.lit(0.0)).otherwise(F.col(m)).alias(m) for m in METRIC_COLUMNS],
-        "select_code", "prob")
+        *[c for c in picks.columns if c in ("select_code", "prob")])
+
+
+def track_record(daily: DataFrame) -> DataFrame:
+    """``remarks, year, days, pool_return, benchmark_return, drawdown, benchmark_drawdown`` of joined periods.
+
+    All periods of a strategy form one series that starts at 1 and is never
+    reset; a drawdown is the greatest fall from the highest value so far.
+    """
+    upto = Window.partitionBy("remarks").orderBy("date", "select_dt").rowsBetween(Window.unboundedPreceding, 0)
+    grown = daily.select("*", *[F.product(1 + F.col(c)).over(upto).alias(f"{c}_value") for c in ("r", "b")])
+    fallen = grown.select("*", *[
+        (1 - F.col(f"{c}_value") / F.greatest(F.lit(1.0), F.max(f"{c}_value").over(upto))).alias(f"{c}_fall")
+        for c in ("r", "b")])
+    return fallen.groupBy("remarks", F.year("date").alias("year")).agg(
+        F.count("*").alias("days"), (_gross("r") - 1).alias("pool_return"),
+        (_gross("b") - 1).alias("benchmark_return"), F.max("r_fall").alias("drawdown"),
+        F.max("b_fall").alias("benchmark_drawdown"))

@@ -80,6 +80,16 @@ def load_sentiment(spark: SparkSession, root: str, out: str | None = None) -> Da
     return publish(spark, sentiment_of(spark, root), "sentiment", out)
 
 
+def sentiment_fetch_audit(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Per fetch day, payloads fetched and failed, and company days restated and revised.
+
+    The companies whose fetch failed go to the ``failed_fetches`` table.
+    """
+    news = tables(spark, root).news_events
+    publish(spark, sent.failed_fetches(news), "failed_fetches", out)
+    return sent.fetch_audit(news)
+
+
 def latest_landing_day(daily_bars: DataFrame) -> dt.date:
     return daily_bars.select(F.max(F.to_date("landed_at"))).scalar()
 
@@ -245,6 +255,24 @@ d AS (SELECT DISTINCT m.code, t.date, t.total FROM t JOIN m USING (name_key))
 SELECT code, date, avg(total) AS grades FROM d GROUP BY code, date
 """
 
+SENTIMENT_FETCH_AUDIT_SQL = """
+WITH p AS (SELECT fetched_at::DATE AS fetch_day, payload_id, bool_or(obj_present) AS ok
+           FROM news_events GROUP BY ALL),
+t AS (SELECT fetched_at::DATE AS fetch_day, payload_id, regexp_replace(fullname, '^\\s+|\\s+$', '', 'g') AS name,
+             try_strptime(event_date, '%Y-%m-%d')::DATE AS date, round_even(sum(grade), 4) AS total
+      FROM news_events WHERE obj_present AND try_strptime(event_date, '%Y-%m-%d') IS NOT NULL
+      GROUP BY ALL HAVING sum(grade) IS NOT NULL),
+r AS (SELECT fetch_day, name, date, bool_or(NOT EXISTS (
+                 SELECT 1 FROM t o WHERE o.name = t.name AND o.date = t.date AND o.total = t.total
+                                     AND o.fetch_day < t.fetch_day)) AS revised
+      FROM t WHERE EXISTS (SELECT 1 FROM t o WHERE o.name = t.name AND o.date = t.date AND o.fetch_day < t.fetch_day)
+      GROUP BY ALL),
+d AS (SELECT fetch_day, count(*) AS restated_days, count(*) FILTER (revised) AS revised_days FROM r GROUP BY ALL)
+SELECT fetch_day, count(*) AS payloads, count(*) FILTER (NOT ok) AS failed,
+       coalesce(max(restated_days), 0) AS restated_days, coalesce(max(revised_days), 0) AS revised_days
+FROM p LEFT JOIN d USING (fetch_day) GROUP BY fetch_day
+"""
+
 INGEST_AUDIT_SQL = f"""
 WITH p AS (SELECT max(landed_at::DATE) AS d FROM daily_bars),
 b AS (SELECT ts_code, {_YMD.format('trade_date')} AS date, landed_at::DATE AS ld FROM daily_bars),

@@ -186,6 +186,25 @@ def rotate_pools(spark: SparkSession, root: str, out: str | None = None, backup:
     return publish(spark, pools, "pools", out, backup)
 
 
+def pool_performance(spark: SparkSession, root: str) -> DataFrame:
+    """The seven measures of the rotated pools, and each pool's return above that of the period's top list."""
+    bars = bars_of(spark, root)
+    picks = publish(spark, picks_of(spark, root, bars=bars), "picks")
+    pools = sel.rotate_pools(picks)
+    top = perf.performance_report(picks, holdings_of(spark, root, picks, bars)).select(
+        *perf.PERIOD_KEYS, F.col("cum_returns_1m").alias("top_return"))
+    report = perf.performance_report(pools, holdings_of(spark, root, pools, bars)).join(top, list(perf.PERIOD_KEYS))
+    return report.select("remarks", "select_dt", "start_dt", "end_dt", *perf.METRIC_COLUMNS,
+                         F.round(F.col("cum_returns_1m") - F.col("top_return"), 8).alias("pool_gain"), "select_code")
+
+
+def strategy_track_record(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly return and true drawdown of each strategy's pools, held without a break."""
+    bars = bars_of(spark, root)
+    pools = sel.rotate_pools(picks_of(spark, root, bars=bars))
+    return perf.track_record(perf.portfolio_returns(holdings_of(spark, root, pools, bars)))
+
+
 def advance_pools(spark: SparkSession, root: str, stored_path: str, out: str | None = None) -> DataFrame:
     """Apply one rotation step for the latest selection date to the stored pools and append it.
 

@@ -13,6 +13,7 @@ CASES = [
     ("load_blacklist", ij.load_blacklist, ij.LOAD_BLACKLIST_SQL, ("code",)),
     ("consolidate_statements", ij.consolidate_statements, ij.CONSOLIDATE_STATEMENTS_SQL, ("code", "report_date")),
     ("load_sentiment", ij.load_sentiment, ij.LOAD_SENTIMENT_SQL, ("code", "date")),
+    ("sentiment_fetch_audit", ij.sentiment_fetch_audit, ij.SENTIMENT_FETCH_AUDIT_SQL, ("fetch_day",)),
     ("ingest_audit", ij.ingest_audit, ij.INGEST_AUDIT_SQL, ("code",)),
     ("export_bars_by_code", ij.export_bars_by_code, ij.EXPORT_BARS_BY_CODE_SQL, ("code",)),
     ("validate_bars", ij.validate_bars, ij.VALIDATE_BARS_SQL, ("code",)),
