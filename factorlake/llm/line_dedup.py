@@ -10,7 +10,8 @@ A run counts as a passage once it holds ``min_words`` words.  Suffixes that
 share the passage they start with are an interval of the suffix array with a
 common prefix of at least that length; two overlapping ranks tell it exactly.
 The first of them, by document id and line, stays; the lines of the others go.
-Passages that overlap add up to the maximal repeated run.
+The shortest passages from each line on and those up to each line are tested:
+together they cover every line of a maximal repeated run, short last lines too.
 
 Blank lines are no part of a sequence and stay.  Null texts stay null.  Null
 ids come last; rows that repeat both id and text are treated as one document.
@@ -39,7 +40,11 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 
 def line_sequences(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """One row per line with words: its place, its id and ``need``, the lines from it on that make a passage."""
+    """One row per line with words: its place, its id and the lengths of the passages that start there.
+
+    ``need`` lines from it on make a passage.  Up to ``most`` lines, each further one ends a shortest passage too,
+    as the lines after the first hold fewer words than a passage.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches):
             data, rows = utf8(batch.column("text"))
@@ -52,16 +57,18 @@ def line_sequences(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
             row, total = row[full], np.cumsum(count[full])
             place = np.arange(full.size) - np.searchsorted(row, row)
             need = np.searchsorted(total, total - count[full] + min_words) - np.arange(full.size) + 1
+            most = np.maximum(need, np.append(need[1:], 0)[:need.size])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc").take(pa.array(row)), batch.column("version").take(pa.array(row)),
-                 pa.array(place), pa.array(full - first[row]), pa.array(need),
+                 pa.array(place), pa.array(full - first[row]), pa.array(need), pa.array(most),
                  pa.array(span_hashes(data, starts[full], ends[full]).view(np.int64))],
-                names=[*_DOC, "place", "line", "need", "rank"])
-    return _keyed(docs).mapInArrow(run, "doc long, version long, place long, line long, need long, rank long")
+                names=[*_DOC, "place", "line", "need", "most", "rank"])
+    return _keyed(docs).mapInArrow(
+        run, "doc long, version long, place long, line long, need long, most long, rank long")
 
 
 def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """``doc``, ``version``, ``place`` and ``need`` of every passage that also starts earlier."""
+    """``doc``, ``version``, ``place`` and ``length`` of every passage that also starts earlier."""
     checkpoint_dir(docs.sparkSession)
     all_lines = line_sequences(docs, min_words)
     twice = all_lines.groupBy("rank").agg(F.count("*").alias("n")).filter("n > 1").select(F.col("rank").alias("of"))
@@ -70,19 +77,23 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     stretch = F.col("place") - F.row_number().over(Window.partitionBy(*_DOC).orderBy("place"))
     kept = kept.withColumn("stretch", stretch)
     last = F.max("place").over(Window.partitionBy(*_DOC, "stretch"))
-    active = kept.withColumn("need", F.when(F.col("place") + F.col("need") - 1 <= last, F.col("need"))).drop(
-        "stretch").checkpoint()
+    left = last - F.col("place") + 1
+    active = kept.withColumn("left", left).withColumns({
+        "need": F.when(F.col("need") <= F.col("left"), F.col("need")),
+        "most": F.when(F.col("need") <= F.col("left"), F.least("most", "left"))}).drop("stretch", "left").checkpoint()
     depth, found = 1, None
     while True:
         later = active.select(*_DOC, F.col("place").alias("then"), F.col("rank").alias("rest"))
-        passages = active.filter(F.col("need").between(depth, 2 * depth - 1)).withColumn(
-            "then", F.col("place") + F.col("need") - depth).join(later, [*_DOC, "then"])
+        lengths = F.sequence(F.greatest("need", F.lit(depth)), F.least("most", F.lit(2 * depth - 1)))
+        passages = active.filter((F.col("need") < 2 * depth) & (F.col("most") >= depth)).select(
+            *_DOC, "place", "rank", F.explode(lengths).alias("length")).withColumn(
+            "then", F.col("place") + F.col("length") - depth).join(later, [*_DOC, "then"])
         at = F.struct(*_DOC, "place")
-        earliest = passages.groupBy("need", "rank", "rest").agg(F.min(at).alias("first"), F.count("*").alias("n"))
-        copies = passages.join(earliest.filter("n > 1"), ["need", "rank", "rest"]).filter(at > F.col("first")).select(
-            *_DOC, "place", "need")
+        earliest = passages.groupBy("length", "rank", "rest").agg(F.min(at).alias("first"), F.count("*").alias("n"))
+        copies = passages.join(earliest.filter("n > 1"), ["length", "rank", "rest"]).filter(at > F.col("first")).select(
+            *_DOC, "place", "length")
         found = copies if found is None else found.unionByName(copies)
-        if active.filter(F.col("need") >= 2 * depth).isEmpty():
+        if active.filter(F.col("most") >= 2 * depth).isEmpty():
             return found
         pairs = active.withColumn("then", F.col("place") + depth).join(later, [*_DOC, "then"])
         # ids that grow along a range-sorted table rank the distinct pairs without counting them
@@ -90,33 +101,33 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
                  .repartitionByRange("rank", "rest").sortWithinPartitions("rank", "rest")
                  .select("rank", "rest", F.monotonically_increasing_id().alias("next")).checkpoint())
         active = pairs.join(ranks, ["rank", "rest"]).select(
-            *_DOC, "place", "line", "need", F.col("next").alias("rank")).checkpoint()
+            *_DOC, "place", "line", "need", "most", F.col("next").alias("rank")).checkpoint()
         depth *= 2
 
 
 def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """The documents without later copies, and ``n_lines`` and ``n_removed``, counted without blank lines."""
     runs = repeated_runs(docs, min_words).groupBy(*_DOC).agg(
-        F.collect_set(F.struct("place", "need")).alias("runs"))
+        F.collect_set(F.struct("place", "length")).alias("runs"))
     own = [c for c in docs.columns if c != "text"]
     keyed = docs.select(F.struct(*own).alias("own"), "text",
                         F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST)).alias("doc"),
                         F.xxhash64("text").alias("version"))
     joined = keyed.join(runs, _DOC, "left").select(
         "own", "text", F.transform("runs", lambda r: r["place"]).alias("places"),
-        F.transform("runs", lambda r: r["need"]).alias("needs"))
+        F.transform("runs", lambda r: r["length"]).alias("lengths"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches):
             texts, counts, gone = [], [], []
-            for text, places, needs in zip(*(batch.column(c) for c in ("text", "places", "needs"))):
+            for text, places, lengths in zip(*(batch.column(c) for c in ("text", "places", "lengths"))):
                 text = text.as_py()
                 split = (text or "").split("\n")
                 full = [k for k, line in enumerate(split) if line.strip(" \t\v\f\r")]
                 covered = np.zeros(len(full) + 1, np.int64)
                 if places.is_valid:
                     np.add.at(covered, places.values.to_numpy(), 1)
-                    np.add.at(covered, places.values.to_numpy() + needs.values.to_numpy(), -1)
+                    np.add.at(covered, places.values.to_numpy() + lengths.values.to_numpy(), -1)
                 drop = {full[k] for k in np.flatnonzero(np.cumsum(covered)[:-1])}
                 texts.append("\n".join([x for k, x in enumerate(split) if k not in drop]) if drop else text)
                 counts.append(len(full))

@@ -108,6 +108,19 @@ def test_later_copies_of_passages_go(docs, nothing):
     assert line_dedup.without_repeated_lines(nothing).count() == 0
 
 
+def test_whole_repeated_runs_go(spark):
+    # made-up lines of given lengths: short first, middle and last lines belong to the run as well
+    runs = [[10, 22, 93, 2], [30, 1, 1, 1], [1, 2, 40, 3, 4], [10, 10, 10], [5, 5, 5]]
+    texts = ["\n".join(_words(1000 + 10 * k + i, n) for i, n in enumerate(run)) for k, run in enumerate(runs)]
+    rows = [(k + 10 * copy, text if copy < 2 else f"{_words(500 + k, 8)}\n{text}\n{_words(600 + k, 3)}")
+            for k, text in enumerate(texts) for copy in range(3)]
+    got = {r.doc_id: (r.n_lines, r.n_removed) for r in line_dedup.without_repeated_lines(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for k, run in enumerate(runs):
+        gone = len(run) if sum(run) >= line_dedup.MIN_WORDS else 0
+        assert [got[k], got[k + 10], got[k + 20]] == [(len(run), 0), (len(run), gone), (len(run) + 2, gone)]
+
+
 def test_near_copies_share_a_class(docs, nothing):
     of = {r.doc_id: r.class_id for r in near_dedup.near_duplicate_classes(docs).collect() if r.doc_id is not None}
     assert of[1] == of[2] == of[0] == 0 and of[4] == of[3] == 3
