@@ -15,6 +15,10 @@ rather than all pairs.  Very large buckets are split, and their centres meet
 again.  Every link is then checked on the full shingle sets, and linked
 documents form classes.
 
+A link that fails the check may have hidden true ones, so members of different
+classes that still share a bucket are compared with each other, likeliest
+first, until no two classes in it hold texts as similar as asked for.
+
 A text of fewer than five words is one shingle.  Empty and null texts, and rows
 without an id, are in no class but their own.  Repeated rows share a class.
 """
@@ -42,6 +46,8 @@ DARTS = COORDINATES * (np.log(COORDINATES) + 5)
 SLACK = 0.13
 #: Members of a bucket that are compared in one task.
 BUCKET_ROWS = 4096
+_BAND_STEP = 32
+_MAJOR, _MINOR, _PROBE = range(3)
 
 
 def weighted_shingles(data: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -112,10 +118,12 @@ def _compare(least: float):
     return links
 
 
-def candidate_links(distinct: DataFrame, similarity: float) -> DataFrame:
-    """Pairs ``a``, ``b`` that share a band and whose signatures agree nearly enough."""
+def candidate_links(distinct: DataFrame, similarity: float) -> tuple[DataFrame, DataFrame]:
+    """Pairs ``a``, ``b`` that share a band and whose signatures agree nearly enough, and the members of buckets."""
     width = 2 * ROWS
-    keys = F.array(*(F.xxhash64(F.substring("signature", 1 + i * width, width), F.lit(i)) for i in range(BANDS)))
+    # the low bits of a key name its band
+    keys = F.array(*(F.xxhash64(F.substring("signature", 1 + i * width, width), F.lit(i)).bitwiseAND(
+        F.lit(-_BAND_STEP)).bitwiseOR(F.lit(i)) for i in range(BANDS)))
     banded = distinct.select("doc", F.explode(keys).alias("key"))
     shared = banded.groupBy("key").agg(F.count("*").alias("members")).filter("members > 1").withColumnRenamed(
         "key", "of")
@@ -131,8 +139,9 @@ def candidate_links(distinct: DataFrame, similarity: float) -> DataFrame:
     first = compared(met.withColumn("part", F.pmod(F.xxhash64("doc"), F.col("parts")))).checkpoint()
     split = met.filter("parts > 1").select("key", F.lit(0).cast("long").alias("part")).distinct()
     again = compared(first.filter("b IS NULL").select("key", F.col("a").alias("doc")).join(split, "key"))
-    return first.unionByName(again).filter("b IS NOT NULL").select(
+    links = first.unionByName(again).filter("b IS NOT NULL").select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    return links, first.select("key", F.col("a").alias("doc"))
 
 
 def shingle_sets(docs: DataFrame) -> DataFrame:
@@ -156,12 +165,15 @@ def similarity_of(one: bytes, other: bytes) -> float:
     return common / max(1, both.size - common)
 
 
-def verified(links: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
-    """The links whose texts really are as similar as asked for."""
-    nodes = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    sets = shingle_sets(docs.select(F.col("doc_id").cast("long").alias("node"), "text").join(nodes, "node")
+def sets_of(nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """The shingle sets of the documents that ``nodes`` names."""
+    return shingle_sets(docs.select(F.col("doc_id").cast("long").alias("node"), "text").join(nodes, "node")
                         ).dropDuplicates(["node"]).checkpoint()
 
+
+def verified(links: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """The links whose texts really are as similar as asked for."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             near = [similarity_of(x.as_py(), y.as_py()) >= similarity
@@ -172,16 +184,117 @@ def verified(links: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
             .mapInArrow(run, "a long, b long"))
 
 
+def _tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of each key and part, which arrive in a row."""
+    held, last = [], None
+    for batch in batches:
+        if batch.num_rows == 0:
+            continue
+        key, part = batch.column("key").to_numpy(), batch.column("part").to_numpy()
+        cuts = np.flatnonzero((key[1:] != key[:-1]) | (part[1:] != part[:-1])) + 1
+        for start, end in zip([0, *cuts], [*cuts, batch.num_rows]):
+            if held and (key[start], part[start]) != last:
+                yield pa.Table.from_batches(held)
+                held = []
+            held.append(batch.slice(start, end - start))
+            last = key[start], part[start]
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _partners(tile: pa.Table, label: np.ndarray, least: float) -> Iterator[tuple[int, np.ndarray]]:
+    """Each row and the probes of other classes that it resembles, likeliest first.
+
+    Two texts that share several bands are partners in the first of them only.
+    ``label`` holds the classes and may change between rows.
+    """
+    band = tile.column("key")[0].as_py() % _BAND_STEP
+    doc, role = tile.column("doc").to_numpy(), tile.column("role").to_numpy()
+    signs = np.frombuffer(b"".join(tile.column("signature").to_pylist()), np.uint16).reshape(-1, COORDINATES)
+    probes = np.flatnonzero(role == _PROBE)
+    for row in np.flatnonzero(role != _PROBE):
+        other = label[probes] != label[row]
+        if role[row] == _MINOR:  # both are probes: one order is enough
+            other &= doc[probes] > doc[row]
+        near = probes[other]
+        same = signs[near] == signs[row]
+        agreed = same.sum(1)
+        likely = np.flatnonzero(agreed >= least * COORDINATES)
+        likely = likely[same[likely].reshape(-1, BANDS, ROWS).all(2).argmax(1) == band]
+        if likely.size:
+            yield int(row), near[likely[np.argsort(-agreed[likely], kind="stable")]]
+
+
+def links_between_classes(members: DataFrame, distinct: DataFrame, classes: DataFrame, sets: DataFrame,
+                          similarity: float) -> DataFrame:
+    """Pairs ``a``, ``b`` of classes that hold similar texts in a common bucket.
+
+    In each bucket the members outside its largest class are probes for all
+    others.  Large buckets are cut into tiles of some members and some probes.
+    """
+    placed = members.join(classes, F.col("doc") == F.col("node"), "left").select(
+        "key", "doc", F.coalesce("component", "doc").alias("class"))
+    mixed = placed.groupBy("key", "class").agg(F.count("*").alias("n")).groupBy("key").agg(
+        F.sum("n").alias("size"), F.max(F.struct("n", "class")).alias("top")).filter("top.n < size").select(
+        F.col("key").alias("of"), F.col("top.class").alias("major"),
+        F.ceil(F.col("size") / BUCKET_ROWS).alias("across"),
+        F.ceil((F.col("size") - F.col("top.n")) / BUCKET_ROWS).alias("down"))
+    open_rows = placed.join(mixed, F.col("key") == F.col("of"))
+    x, y = F.pmod(F.xxhash64("doc"), "across"), F.pmod(F.xxhash64("doc"), "down")
+
+    def tiles(role, part):
+        return F.transform(part, lambda p: F.struct(p.cast("long").alias("part"), role.cast("int").alias("role")))
+    own = tiles(F.when(F.col("class") == F.col("major"), _MAJOR).otherwise(_MINOR),
+                F.transform(F.sequence(F.lit(0).cast("long"), F.col("down") - 1), lambda k: x * F.col("down") + k))
+    probe = tiles(F.lit(_PROBE),
+                  F.transform(F.sequence(F.lit(0).cast("long"), F.col("across") - 1), lambda k: k * F.col("down") + y))
+    dealt = open_rows.select("key", "doc", "class", F.explode(
+        F.when(F.col("class") == F.col("major"), own).otherwise(F.concat(own, probe))).alias("at")).select(
+        "key", "at.part", "doc", "class", "at.role")
+    least = similarity - SLACK
+
+    def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tile in _tiles(batches):
+            some = np.zeros(tile.num_rows, bool)
+            for row, near in _partners(tile, tile.column("class").to_numpy(), least):
+                some[row] = some[near] = True
+            if some.any():
+                yield from tile.filter(pa.array(some)).combine_chunks().to_batches()
+
+    def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tile in _tiles(batches):
+            label, units, found = tile.column("class").to_numpy().copy(), tile.column("units"), []
+            for row, near in _partners(tile, label, least):
+                own = units[row].as_py()
+                for other in near:
+                    if label[other] != label[row] and similarity_of(own, units[int(other)].as_py()) >= similarity:
+                        found.append((label[row], label[other]))
+                        label[label == label[other]] = label[row]
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], names=["a", "b"])
+
+    kind = "key long, part long, doc long, class long, role int, signature binary"
+    near = (dealt.join(distinct, "doc").select("key", "part", "doc", "class", "role", "signature")
+            .repartition("key", "part").sortWithinPartitions("key", "part").mapInArrow(alike, kind).checkpoint())
+    return (near.join(sets, F.col("doc") == F.col("node")).drop("node").repartition("key", "part")
+            .sortWithinPartitions("key", "part").mapInArrow(linked, "a long, b long").checkpoint())
+
+
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """One row per document: ``class_id``, the smallest id of its class, and whether the document stays."""
     checkpoint_dir(docs.sparkSession)
     rows = signed(docs).checkpoint()
     distinct = (rows.filter("signature IS NOT NULL AND doc_id IS NOT NULL").groupBy("signature")
                 .agg(F.min("doc_id").alias("doc")).checkpoint())
-    links = candidate_links(distinct, similarity).checkpoint()
-    classes = components(verified(links, docs, similarity))
-    named = distinct.join(classes, F.col("doc") == F.col("node"), "left").select(
-        F.col("signature").alias("of"), F.coalesce("component", "doc").alias("class_id"))
+    links, members = candidate_links(distinct, similarity)
+    # texts are moved once, for both checks
+    sets = sets_of(members.select(F.col("doc").alias("node")).distinct(), docs)
+    classes = components(verified(links, sets, similarity)).checkpoint()
+    joined = components(links_between_classes(members, distinct, classes, sets, similarity)).select(
+        F.col("node").alias("class"), F.col("component").alias("whole"))
+    named = distinct.join(classes, F.col("doc") == F.col("node"), "left").withColumn(
+        "class", F.coalesce("component", "doc")).join(joined, "class", "left").select(
+        F.col("signature").alias("of"), F.coalesce("whole", "class").alias("class_id"))
     found = F.when(F.col("doc_id").isNotNull(), F.coalesce("class_id", "doc_id"))
     return rows.join(named, F.col("signature") == F.col("of"), "left").select(
         "doc_id", found.alias("class_id"), F.coalesce(F.col("doc_id") == found, F.lit(True)).alias("kept"))

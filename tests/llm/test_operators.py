@@ -10,11 +10,13 @@ import tempfile
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from factorlake.llm import (chat, components, exact_dedup, line_dedup, mixing, near_dedup, pieces, quality,
                             substring_dedup, suffix_array, toxicity, warc)
+from factorlake.llm.text import utf8
 
 WORD = re.compile("[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, size string, row string"
@@ -129,6 +131,29 @@ def test_near_copies_share_a_class(docs, nothing):
     assert near_dedup.near_duplicate_classes(nothing).count() == 0
 
 
+@pytest.mark.parametrize("bucket_rows", [near_dedup.BUCKET_ROWS, 50])
+def test_classes_of_a_template_equal_brute_force(spark, monkeypatch, bucket_rows):
+    monkeypatch.setattr(near_dedup, "BUCKET_ROWS", bucket_rows)
+    # made-up pages of one template: most pairs are a little less similar than asked for
+    rng = random.Random(5)
+    template, texts = _words(50, 300).split(), []
+    for k in range(400):
+        page = list(template)
+        for at in rng.sample(range(300), rng.randint(4, 12)):
+            page[at] = f"own{k}x{at}"
+        texts.append(" ".join(page))
+    units, row = near_dedup.weighted_shingles(*utf8(pa.array(texts)))
+    sets = [set(units[row == k].tolist()) for k in range(len(texts))]
+    want = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if want[a] != want[b] and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
+                low, high = sorted((want[a], want[b]))
+                want = [low if w == high else w for w in want]
+    got = near_dedup.near_duplicate_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert 20 < len(set(want)) < 380 and dict(got.select("doc_id", "class_id").collect()) == dict(enumerate(want))
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 140)] + [(7, 7)]
     got = dict(components.components(spark.createDataFrame(edges, "a long, b long")).collect())
