@@ -177,6 +177,12 @@ def test_text_statistics_match_a_plain_count(docs, rows, nothing):
     assert found.filter("kept AND base_failed").count() == 0 and quality.verdicts(nothing).count() == 0
 
 
+def test_shares_of_very_frequent_ngrams_stay_apart():
+    counts = np.array([3, 1], np.int64) << 34
+    table = quality._log_probabilities(np.array([0, 1], np.int32).tobytes(), counts.tobytes())
+    assert np.allclose(np.exp(table[:2]), [0.75, 0.25], atol=1e-4)
+
+
 def test_symbol_noise_leaves_the_band(spark):
     # made-up noise: every word is followed by symbols
     known = _words(1, 60).split()
