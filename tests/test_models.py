@@ -99,3 +99,23 @@ def test_default_boosting_grows_many_trees_that_beat_one(spark):
     one = md.fit(md.ModelSpec("boosted", {**md.BOOSTED.params, "maxIter": 1}), rows)
     assert model.getNumTrees >= md.FIRST_ROUNDS and one.getNumTrees == 1
     assert auc(model) > auc(one)
+
+
+@pytest.mark.parametrize("spec, rounds", [(md.BOOSTED, 800), (md.SUBSAMPLED_BOOSTED, 2000)])
+def test_boosting_goes_on_while_it_gains_a_little(spark, monkeypatch, spec, rounds):
+    # made-up learning curve: each doubling gains less than the one before, and none after 800 rounds but at the end
+    curve = {100: 0.6, 200: 0.605, 400: 0.608, 800: 0.609, 1000: 0.608, 1600: 0.609, 2000: 0.61}
+
+    class Model:
+        def __init__(self, spec):
+            self.rounds = spec.params["maxIter"]
+
+        def fit(self, train):
+            return self
+
+        def transform(self, valid):
+            return self.rounds
+    monkeypatch.setattr(md.ModelSpec, "estimator", lambda self, train_rows=None: Model(self))
+    monkeypatch.setattr(md.BinaryClassificationEvaluator, "evaluate", lambda self, rounds: curve[rounds])
+    rows = spark.createDataFrame([(0.0, 0.0, True), (0.0, 1.0, True)], "features double, target double, is_valid boolean")
+    assert md.fit_patiently(spec, rows).rounds == rounds and md.SUBSAMPLED_BOOSTED.params["maxDepth"] == 10
