@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorlake.llm import exact_dedup, line_dedup, mixing, near_dedup, pieces, quality, substring_dedup, toxicity, warc
+from factorlake.llm import (exact_dedup, line_dedup, mixing, near_dedup, pieces, quality, source_audit,
+                            substring_dedup, toxicity, warc, word_pieces)
 from factorlake.session import checkpoint_dir, new_run_dir
 
 
@@ -67,3 +68,14 @@ def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
 def repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
     """How many bytes each document loses because an earlier one holds the same 50-byte strings."""
     return substring_dedup.without_repeated_strings(_table(spark, root, "documents"))
+
+
+def word_piece_digests(spark: SparkSession, root: str) -> DataFrame:
+    """Encode every document with the 49k word-end BPE model, decode it again and digest both."""
+    docs, source = _table(spark, root, "documents"), word_pieces.tokenizer_json()
+    return word_pieces.encode_digests(docs, source, word_pieces.share_lexicon(docs, source))
+
+
+def source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of each language stand apart, and the terms that set each one off."""
+    return source_audit.source_divergence(_table(spark, root, "documents"))
