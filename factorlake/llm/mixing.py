@@ -169,6 +169,6 @@ def mixed(docs: DataFrame, **options) -> DataFrame:
     """
     taken = mixed_sizes(docs, **options).groupBy(F.col("doc_id").alias("of")).agg(
         F.min("copies").alias("low"), F.max("copies").alias("high"))
-    copies = F.when(F.pmod(F.xxhash64("text"), F.lit(2)) == 0, F.col("low")).otherwise(F.col("high")).cast("int")
-    return (docs.join(taken, F.col("doc_id").eqNullSafe(F.col("of")))
-            .withColumn("of", F.explode(F.array_repeat(F.lit(0), copies))).select(*docs.columns))
+    copies = F.when(F.pmod(F.xxhash64("own.text"), F.lit(2)) == 0, F.col("low")).otherwise(F.col("high")).cast("int")
+    return (docs.select(F.struct("*").alias("own")).join(taken, F.col("own.doc_id").eqNullSafe(F.col("of")))
+            .select("own", F.explode(F.array_repeat(F.lit(0), copies))).select("own.*"))

@@ -303,4 +303,5 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
 def without_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """The documents with one of each class, the one with the smallest id; rows without an id all stay."""
     gone = near_duplicate_classes(docs, similarity).filter("NOT kept").select(F.col("doc_id").alias("of")).distinct()
-    return docs.join(gone, F.col("doc_id") == F.col("of"), "left_anti").select(*docs.columns)
+    return docs.select(F.struct("*").alias("own")).join(
+        gone, F.col("own.doc_id") == F.col("of"), "left_anti").select("own.*")

@@ -34,8 +34,8 @@ from factorlake.llm.text import blocks
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
-#: Words whose ids a task remembers.
-CACHE_WORDS = 1_000_000
+#: Words whose ids a task remembers; it forgets them when it ends.
+CACHE_WORDS = 200_000
 
 _UNITS = re.compile(" +[^ ]*")
 
@@ -53,6 +53,8 @@ class Encoder:
         self.library = SentencePieceProcessor(model_proto=model)
         self.pieces = [self.library.id_to_piece(i) for i in range(self.library.get_piece_size())]
         self.by_word = self._words_are_independent()
+        self.widths = np.array([0 if self.library.is_control(i) else 1 if self.library.is_byte(i)
+                                else len(p.replace(SPACE, " ").encode()) for i, p in enumerate(self.pieces)])
         self.known: dict[str, bytes] = {}
         self.begin, self.end = (np.array([i], "<u4").tobytes()
                                 for i in (self.library.bos_id(), self.library.eos_id()))
@@ -87,7 +89,17 @@ class Encoder:
         return self.library.decode(np.frombuffer(packed, "<u4").tolist())
 
     def spans(self, text: str, packed: bytes) -> np.ndarray:
-        return piece_spans(self.library, self.pieces, text, np.frombuffer(packed, "<u4"))
+        """Begin and end of each id in the bytes of ``text``, as :func:`piece_spans` gives them.
+
+        Where the model leaves characters as they are, only the space that it puts first shifts them.
+        """
+        ids = np.frombuffer(packed, "<u4")
+        if not self.by_word or SPACE in text:
+            return piece_spans(self.library, self.pieces, text, ids)
+        ends = np.cumsum(self.widths[ids]) - 1
+        spans = np.maximum(np.stack([ends - self.widths[ids], ends], axis=1), 0)
+        spans[[0, -1]] = 0
+        return spans
 
 
 def piece_spans(library: SentencePieceProcessor, pieces: list[str], text: str, ids: np.ndarray) -> np.ndarray:
@@ -127,15 +139,23 @@ def _encoder(model: bytes) -> Encoder:
     return Encoder(model)
 
 
+def _encoded(batches: Iterator[pa.RecordBatch], encoder: Encoder) -> Iterator[tuple]:
+    """Each block of rows with its texts and their packed ids."""
+    try:
+        for batch in blocks(batches):
+            texts = [t or "" for t in batch.column("text").to_pylist()]
+            yield batch, texts, encoder.encode(texts)
+    finally:
+        encoder.known = {}
+
+
 def encode(docs: DataFrame, model: bytes, spans: bool = True, text: str = "text", key: str = "doc_id") -> DataFrame:
     """``key`` and ``ids``, and with ``spans`` the source bytes of each id as ``begins`` and ``ends``."""
     kind = pa.list_(pa.int32())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(model)
-        for batch in blocks(batches):
-            texts = [t or "" for t in batch.column("text").to_pylist()]
-            packed = encoder.encode(texts)
+        for batch, texts, packed in _encoded(batches, encoder):
             sizes = np.cumsum([0, *(len(p) // 4 for p in packed)]).astype(np.int32)
             columns = [np.frombuffer(b"".join(packed), "<i4")]
             if spans:
@@ -155,16 +175,20 @@ def encode_digests(docs: DataFrame, model: bytes, text: str = "text", key: str =
 
     ``n_tokens`` counts all ids, ``ids_sha256`` digests them as little-endian
     unsigned 32-bit integers and ``decoded_sha256`` the decoded text in UTF-8.
+    ``spans_sha256`` digests the begin and end of every id's source bytes in the
+    same form as the ids.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(model)
-        for batch in blocks(batches):
-            packed = encoder.encode([t or "" for t in batch.column("text").to_pylist()])
+        for batch, texts, packed in _encoded(batches, encoder):
+            spans = [encoder.spans(t, p).astype("<u4").tobytes() for t, p in zip(texts, packed)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("key"), pa.array([len(p) // 4 for p in packed], pa.int64()),
                  pa.array([hashlib.sha256(p).hexdigest() for p in packed]),
-                 pa.array([hashlib.sha256(encoder.decode(p).encode()).hexdigest() for p in packed])],
-                names=[key, "n_tokens", "ids_sha256", "decoded_sha256"])
+                 pa.array([hashlib.sha256(encoder.decode(p).encode()).hexdigest() for p in packed]),
+                 pa.array([hashlib.sha256(s).hexdigest() for s in spans])],
+                names=[key, "n_tokens", "ids_sha256", "decoded_sha256", "spans_sha256"])
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     kind = rows.schema["key"].dataType.simpleString()
-    return rows.mapInArrow(run, f"`{key}` {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return rows.mapInArrow(run, f"`{key}` {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string, "
+                           "spans_sha256 string")

@@ -210,7 +210,9 @@ def test_pieces_equal_the_library_and_cover_their_source(docs, rows, nothing):
     for text in [r[1] or "" for r in rows if len(r[1] or "") < 9000] + ["a  b ", " <s>▁ x", "\x00 é"]:
         packed, = encoder.encode([text])
         assert np.frombuffer(packed, "<u4").tolist() == encoder.library.encode(text, add_bos=True, add_eos=True)
-        assert b"".join(text.encode()[a:b] for a, b in encoder.spans(text, packed)) == text.encode()
+        spans = encoder.spans(text, packed)
+        assert b"".join(text.encode()[a:b] for a, b in spans) == text.encode()
+        assert (spans == pieces.piece_spans(encoder.library, encoder.pieces, text, np.frombuffer(packed, "<u4"))).all()
     for row in pieces.encode_digests(docs, model).join(docs.dropDuplicates(["doc_id"]), "doc_id").collect():
         assert row.decoded_sha256 == hashlib.sha256((row.text or "").encode()).hexdigest()
     assert pieces.encode_digests(nothing, model).count() == 0 and pieces.encode(docs, model).count() == len(rows)
