@@ -116,8 +116,9 @@ def frequent_words(docs: DataFrame, source: str, text: str = "text", most: int =
     top = counts.orderBy(F.desc("count"), "word").limit(most).select("word")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        merger = _merger(source)
         for batch in batches:
-            ids = [_merger(source).word(w) for w in batch.column(0).to_pylist()]
+            ids = [merger.word(w) for w in batch.column(0).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], names=["word", "ids"])
     table = top.repartition(docs.sparkSession.sparkContext.defaultParallelism).mapInArrow(
         run, "word string, ids binary").toArrow()
@@ -155,8 +156,9 @@ def encode(docs: DataFrame, source: str, name: str, text: str = "text", key: str
 def decode(encoded: DataFrame, source: str, key: str = "doc_id") -> DataFrame:
     """``key`` and the ``text`` that ``ids`` stand for; null ids give an empty text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        merger = _merger(source)
         for batch in batches:
-            texts = [_merger(source).shown(np.array(i or [], "<u4").tobytes()) for i in batch.column("ids").to_pylist()]
+            texts = [merger.shown(np.array(i or [], "<u4").tobytes()) for i in batch.column("ids").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(texts, pa.string())], names=[key, "text"])
     rows = encoded.select(F.col(key).alias("key"), "ids")
     return rows.mapInArrow(run, f"`{key}` {rows.schema['key'].dataType.simpleString()}, text string")
@@ -169,8 +171,9 @@ def encode_digests(docs: DataFrame, source: str, name: str, text: str = "text",
     ``decoded_sha256`` the decoded text in UTF-8.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        merger = _merger(source)
         for batch, texts, ids in _encoded(batches, source, name):
-            shown = {w: _merger(source).shown(i) for w, i in ids.items()}
+            shown = {w: merger.shown(i) for w, i in ids.items()}
             packed = [b"".join([ids[w] for w in words]) for words in texts]
             decoded = (" ".join([s for w in words if (s := shown[w])]) for words in texts)
             yield pa.RecordBatch.from_arrays(
