@@ -2,14 +2,17 @@
 
 Model jobs publish the model rows before fitting, so every fit reads a
 written table (lineage cut, executors can be lost) instead of recomputing
-the windows for each boosting round.
+the windows.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from factorlake.functions.frames import by_code
 from factorlake.operators import factors as fx
 from factorlake.operators import features as ft
 from factorlake.operators import fundamentals as fund
@@ -112,14 +115,25 @@ def _fit_and_score(spark: SparkSession, root: str, spec: md.ModelSpec, select_dt
     return md.score(model, md.cross_section(rows, select_dt))
 
 
+def _samples(spark: SparkSession, root: str, select_dt=None) -> DataFrame:
+    """The rows of one boosted fit, for one selection date."""
+    rows = model_table(spark, root)
+    select_dt = select_dt or default_select_dt(spark, root)
+    return md.fit_samples(rows, spark.range(1).select(F.lit(select_dt).cast("date").alias("select_dt")))
+
+
+def _boosted_cross_section(spark: SparkSession, root: str, how: md.Boosting, select_dt) -> DataFrame:
+    return md.boosted_scores(_samples(spark, root, select_dt), how).where("part = 'test'").select("code", "date", "prob")
+
+
 def fit_boosted(spark: SparkSession, root: str, select_dt=None) -> DataFrame:
     """Probability of a positive forward open return from boosted trees, on one selection date."""
-    return _fit_and_score(spark, root, md.BOOSTED, select_dt)
+    return _boosted_cross_section(spark, root, md.BOOSTED, select_dt)
 
 
 def fit_subsampled_boosted(spark: SparkSession, root: str, select_dt=None) -> DataFrame:
     """The same from boosted trees with row and feature subsampling."""
-    return _fit_and_score(spark, root, md.SUBSAMPLED_BOOSTED, select_dt)
+    return _boosted_cross_section(spark, root, md.SUBSAMPLED_BOOSTED, select_dt)
 
 
 def fit_logistic(spark: SparkSession, root: str, select_dt=None) -> DataFrame:
@@ -133,38 +147,41 @@ def fit_forest(spark: SparkSession, root: str, select_dt=None) -> DataFrame:
 
 
 DEPTHS = (6, 8, 10, 12, 14)
-SEARCH_ROUNDS = 20  # the same for every depth, so that only depth differs
 
 
 def search_depth(spark: SparkSession, root: str, select_dt=None, depths=DEPTHS) -> DataFrame:
     """Validation AUC of the boosted model per tree depth; the best (smallest on ties) is chosen."""
-    rows = model_table(spark, root)
-    select_dt = select_dt or default_select_dt(spark, root)
-    labelled = md.labelled_before(rows, select_dt)
-    valid = labelled.where(F.col("is_valid"))
-    results = []
-    for depth in depths:
-        spec = md.ModelSpec("boosted", {**md.BOOSTED.params, "maxDepth": depth, "maxIter": SEARCH_ROUNDS})
-        model = md.fit(spec, labelled)
-        scored = md.score(model, valid, ("code", "date", "target"))
-        auc = grouped_auc(scored.select(F.lit(depth).alias("depth"), "prob", (F.col("target") > 0).alias("t")),
-                          "depth", "prob", "t").select("depth", "auc")
-        results.append(auc)
-    table = results[0]
-    for r in results[1:]:
-        table = table.unionByName(r)
+    samples = publish(spark, _samples(spark, root, select_dt), "depth_samples")
+    scored = _union([md.boosted_scores(samples, replace(md.BOOSTED, depth=depth)).where("part = 'valid'").select(
+        F.lit(depth).alias("depth"), "prob", (F.col("target") > 0).alias("t")) for depth in depths])
     best = Window.orderBy(F.col("auc").desc(), F.col("depth"))
-    return table.select(F.col("depth").cast("int"), "auc", (F.row_number().over(best) == 1).alias("chosen"))
+    return grouped_auc(scored, "depth", "prob", "t").select(
+        F.col("depth").cast("int"), "auc", (F.row_number().over(best) == 1).alias("chosen"))
 
 
 def feature_importance(spark: SparkSession, root: str, select_dt=None) -> DataFrame:
     """Model inputs ranked by their importance in the fitted boosted trees."""
-    rows = model_table(spark, root)
-    select_dt = select_dt or default_select_dt(spark, root)
-    model = md.fit(md.BOOSTED, md.labelled_before(rows, select_dt))
-    imp = spark.createDataFrame(md.feature_importance(model), "feature string, importance double")
     rank = F.row_number().over(Window.orderBy(F.col("importance").desc(), "feature")).cast("int")
-    return imp.select("feature", "importance", rank.alias("rank"))
+    return md.boosted_importance(_samples(spark, root, select_dt)).select(
+        "feature", "importance", rank.alias("rank"))
+
+
+def all_factor_rows(spark: SparkSession, root: str, features: DataFrame | None = None) -> tuple[DataFrame, list[str]]:
+    """The published model rows of the whole scaled factor table, and the names of its 45 factors.
+
+    ``known_on`` is the date of the last bar that a row's target looks at; it
+    is NULL while that bar is still to come.
+    """
+    t = tables(spark, root)
+    features = factor_table_of(spark, root) if features is None else features
+    beta = fx.rolling_beta(bars_of(spark, root), benchmark_returns(t.index_bars, BROAD_EQUAL_WEIGHT_INDEX))
+    scaled = ft.standardize(features, beta)
+    factors = [c for c in scaled.columns if c not in ("code", "date", "label", *ft.TARGETS)]
+    rows = scaled.select(
+        "code", "date", "label", *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in factors],
+        (F.col("returns_next1m_open") > 0).cast("double").alias("target"),
+        F.lead("date", fx.FORWARD_ROWS).over(by_code()).alias("known_on"))
+    return publish(spark, rows, "all_factor_rows"), factors
 
 
 RUN_COLUMNS = ("remarks", "select_dt", "start_dt", "end_dt", *perf.METRIC_COLUMNS, "precision", "auc",
@@ -172,32 +189,24 @@ RUN_COLUMNS = ("remarks", "select_dt", "start_dt", "end_dt", *perf.METRIC_COLUMN
 
 
 def walk_forward_selection(spark: SparkSession, root: str, first_month: str = FIRST_RUN_MONTH,
-                           n: int = sel.DEFAULT_PICKS, spec: md.ModelSpec = md.MONTHLY_BOOSTED,
+                           n: int = sel.DEFAULT_PICKS, how: md.Boosting = md.MONTHLY_BOOSTED,
                            out: str | None = None) -> DataFrame:
     """The monthly walk-forward run: refit, score, pick, evaluate and rotate per strategy.
 
-    The model rows are published once; each period refits on the rows
-    before its selection date (one distributed fit per period, looped on
-    the driver) and scores that date's cross-section.  Everything after the
-    fits (candidates, picks, returns, the seven measures, validation
-    precision and AUC, pool rotation) is one plan over all periods.
-    Publishes the performance and pool tables and returns the performance.
+    The rows of all 45 factors are published once.  Each period has a fit of
+    its own, on rows whose targets were known before its selection date; the
+    fits run side by side, one task each.  Everything after them (candidates,
+    picks, returns, the seven measures, validation precision and AUC, pool
+    rotation) is one plan over all periods.  Publishes the performance and
+    pool tables and returns the performance.
     """
-    rows = model_table(spark, root)
+    rows, factors = all_factor_rows(spark, root)
     bars = bars_of(spark, root)
     snaps = snapshots_of(spark, root, bars).where(F.col("month") >= F.lit(first_month + "-01").cast("date"))
-    dates = [r[0] for r in snaps.orderBy("select_dt").select("select_dt").collect()]
-    scores, checks = [], []
-    for d in dates:
-        labelled = md.labelled_before(rows, d)
-        model = md.fit(spec, labelled)
-        test = md.score(model, md.cross_section(rows, d))
-        scores.append(test.select("code", F.col("date").alias("select_dt"), F.col("prob").alias("score")))
-        valid = md.score(model, labelled.where(F.col("is_valid")), ("code", "date", "target"))
-        checks.append(valid.select(F.lit(d).cast("date").alias("select_dt"), "prob",
-                                   (F.col("target") > 0).alias("t")))
-    scored = publish(spark, _union(scores), "run_scores")
-    validation = publish(spark, _union(checks), "run_validation")
+    samples = md.fit_samples(rows, snaps.select("select_dt").distinct(), "known_on")
+    fitted = publish(spark, md.boosted_scores(samples, how, factors), "run_scores")
+    scored = fitted.where("part = 'test'").select("code", "select_dt", F.col("prob").alias("score"))
+    validation = fitted.where("part = 'valid'").select("select_dt", "prob", (F.col("target") > 0).alias("t"))
     picks = sel.top_picks(candidates_of(spark, root, scored, snaps), snaps, n)
     report = perf.performance_report(picks, holdings_of(spark, root, picks, bars))
     quality = grouped_auc(validation, "select_dt", "prob", "t").select("select_dt", "auc").join(

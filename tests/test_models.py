@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import random
+from dataclasses import replace
 
-import pytest
+import numpy as np
 from pyspark.sql import functions as F
 
+from factorlake.operators import boosting
 from factorlake.operators import models as md
 from factorlake.operators.evaluation import grouped_auc
 from factorlake.operators.features import MODEL_FACTORS
@@ -28,18 +30,24 @@ def _planted(spark, rows: int = 3000):
                      F.col("positive").cast("double").alias("target")).withColumn("is_valid", md.validation_flag())
 
 
-@pytest.mark.parametrize("spec", [md.LOGISTIC, md.ModelSpec("boosted", {**md.BOOSTED.params, "maxIter": 30,
-                                                                        "stepSize": 0.3, "maxDepth": 3})],
-                         ids=["logistic", "boosted"])
-def test_planted_signal_is_recovered(spark, spec):
+def _auc(scored):
+    return grouped_auc(scored.select(F.lit(1).alias("g"), "prob", (F.col("target") > 0).alias("t")),
+                       "g", "prob", "t").first()["auc"]
+
+
+def _samples(spark, rows, day="2020-10-01", **options):
+    return md.fit_samples(rows, spark.sql(f"SELECT DATE'{day}' AS select_dt"), **options)
+
+
+def test_planted_signal_is_recovered(spark):
     rows = _planted(spark)
-    model = md.fit(spec, rows)
-    scored = md.score(model, rows.where(F.col("is_valid")), ("code", "date", "target"))
-    auc = grouped_auc(scored.select(F.lit(1).alias("g"), "prob", (F.col("target") > 0).alias("t")),
-                      "g", "prob", "t").first()["auc"]
-    assert auc > 0.9
-    probs = scored.agg(F.min("prob"), F.max("prob")).first()
-    assert 0.0 <= probs[0] <= probs[1] <= 1.0
+    scored = md.score(md.fit(md.LOGISTIC, rows), rows.where(F.col("is_valid")), ("code", "date", "target"))
+    assert _auc(scored) > 0.9
+    boosted = md.boosted_scores(_samples(spark, rows), md.Boosting(rate=0.1, depth=3, rounds=200)).persist()
+    for part in (scored, boosted.where("part = 'test'"), boosted.where("part = 'valid'")):
+        assert _auc(part) > 0.9
+        low, high = part.agg(F.min("prob"), F.max("prob")).first()
+        assert 0.0 <= low <= high <= 1.0
 
 
 def test_importance_sums_to_one_with_distinct_ranks(spark, small):
@@ -87,35 +95,39 @@ def test_walk_forward_run_keeps_its_promises(spark, small):
     assert set(run["remarks"]) <= set(index_of)
 
 
-def test_default_boosting_grows_many_trees_that_beat_one(spark):
-    rows = _planted(spark)
-    valid = rows.where(F.col("is_valid"))
-
-    def auc(model):
-        scored = md.score(model, valid, ("code", "date", "target"))
-        return grouped_auc(scored.select(F.lit(1).alias("g"), "prob", (F.col("target") > 0).alias("t")),
-                           "g", "prob", "t").first()["auc"]
-    model = md.fit(md.BOOSTED, rows)
-    one = md.fit(md.ModelSpec("boosted", {**md.BOOSTED.params, "maxIter": 1}), rows)
-    assert model.getNumTrees >= md.FIRST_ROUNDS and one.getNumTrees == 1
-    assert auc(model) > auc(one)
-
-
-@pytest.mark.parametrize("spec, rounds", [(md.BOOSTED, 800), (md.SUBSAMPLED_BOOSTED, 2000)])
-def test_boosting_goes_on_while_it_gains_a_little(spark, monkeypatch, spec, rounds):
-    # made-up learning curve: each doubling gains less than the one before, and none after 800 rounds but at the end
-    curve = {100: 0.6, 200: 0.605, 400: 0.608, 800: 0.609, 1000: 0.608, 1600: 0.609, 2000: 0.61}
-
-    class Model:
-        def __init__(self, spec):
-            self.rounds = spec.params["maxIter"]
-
-        def fit(self, train):
-            return self
-
-        def transform(self, valid):
-            return self.rounds
-    monkeypatch.setattr(md.ModelSpec, "estimator", lambda self, train_rows=None: Model(self))
-    monkeypatch.setattr(md.BinaryClassificationEvaluator, "evaluate", lambda self, rounds: curve[rounds])
-    rows = spark.createDataFrame([(0.0, 0.0, True), (0.0, 1.0, True)], "features double, target double, is_valid boolean")
-    assert md.fit_patiently(spec, rows).rounds == rounds and md.SUBSAMPLED_BOOSTED.params["maxDepth"] == 10
+def test_each_date_is_fitted_on_a_bounded_sample_of_its_past(spark):
+    rows = _planted(spark).withColumn("known_on", F.date_add("date", 30))
+    dates = spark.sql("SELECT explode(array(DATE'2020-03-01', DATE'2020-08-01', DATE'2019-01-01')) AS select_dt")
+    got = md.fit_samples(rows, dates, "known_on", most=500).persist()
+    train = got.where("part <> 'test'")
+    assert train.where("known_on >= select_dt").count() == 0
+    early, late = (r["count"] for r in train.groupBy("select_dt").count().orderBy("select_dt").collect())
+    assert early == rows.where("known_on < '2020-03-01'").count() and 400 < late < 600
+    assert got.where("part = 'test'").count() == rows.where("date IN ('2020-03-01', '2020-08-01')").count()
+
+
+def test_boosting_stops_after_rounds_without_gain():
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(4000, 6))
+    positive = x[:, 0] * x[:, 1] + 0.3 * rng.normal(size=4000) > 0
+    part = rng.integers(0, 4, 4000)
+    how = boosting.Boosting(rate=0.2, depth=4, rounds=2000, patience=20)
+    chance, gains, rounds = boosting.boosted(x, positive, part < 2, part == 2, how)
+    assert 20 < rounds < 1000 and set(np.argsort(-gains)[:2]) == {0, 1}
+    one = boosting.boosted(x, positive, part < 2, part == 2, replace(how, rounds=1))[0]
+    assert boosting.auc(chance[part == 3], positive[part == 3]) > max(0.9, boosting.auc(one[part == 3], positive[part == 3]))
+    again = boosting.boosted(x, positive, part < 2, part == 2, how)
+    assert (again[0] == chance).all()
+    assert boosting.boosted(x, positive, part < 2, part == 2, replace(how, rounds=30, patience=0))[2] == 30
+
+
+def test_auc_counts_ties_as_one_half():
+    score, positive = np.array([1, 2, 2, 3, 3, 0]), np.array([False, True, False, True, False, False])
+    pairs = [(a > b) + (a == b) / 2 for a in score[positive] for b in score[~positive]]
+    assert boosting.auc(score, positive) == np.mean(pairs)
+
+
+def test_nothing_to_learn_from_gives_even_chances():
+    x, none = np.ones((3, 2)), np.zeros(3, bool)
+    chance, gains, rounds = boosting.boosted(x, none, none, none, boosting.Boosting(0.1, 3))
+    assert (chance == 0.5).all() and not gains.any() and rounds == 0
