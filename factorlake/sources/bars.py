@@ -25,8 +25,8 @@ CLEAN_BAR_COLUMNS = ("code", "exchange", "date", "open", "high", "low", "close",
                      "P_change", "volume", "amount", "turnoverratio", "batch_id")
 
 
-def normalize_bar_columns(rows: DataFrame) -> DataFrame:
-    """Rename and rescale feed columns to the bars schema (one row in, one out).
+def normalize_bar_columns(rows: DataFrame, *more: str) -> DataFrame:
+    """Rename and rescale feed columns to the bars schema (one row in, one out); ``more`` stay as they are.
 
     ``amount`` arrives in thousand CNY and is stored in ten-thousand CNY,
     rounded half to even to 2 places; ``vol`` becomes a whole ``volume``.
@@ -46,6 +46,7 @@ def normalize_bar_columns(rows: DataFrame) -> DataFrame:
         F.col("turnover_rate").alias("turnoverratio"),
         "batch_id",
         "ts_code",
+        *more,
     )
 
 

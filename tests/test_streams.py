@@ -69,6 +69,28 @@ def test_stream_bars_in_one_micro_batch_equals_many(spark, odd):
     assert one.exceptAll(many).count() == 0 and many.exceptAll(one).count() == 0
 
 
+def test_landing_batches_may_be_split_over_micro_batches(spark, tmp_path):
+    # made-up bars: each landing batch comes in two files; a day in both keeps its later landing, late days go
+    rows = [  # batch, stock, day, close, minute of landing
+        (1, "600000.SH", 5, 1.0, 0), (1, "600000.SH", 4, 0.9, 1), (1, "000001.SZ", 5, 7.0, 0), (1, "600000.SH", 5, 1.1, 2),
+        (2, "600000.SH", 7, 1.2, 3), (2, "600000.SH", 6, 1.3, 4), (2, "600000.SH", 5, 9.9, 5), (2, "000001.SZ", 4, 7.1, 5),
+        (3, "000001.SZ", 6, 7.2, 6), (3, "600000.SH", 7, 9.9, 7), (3, "600000.SH", 8, 1.4, 7), (3, "000001.SZ", 7, 7.3, 8)]
+    table = pd.DataFrame([(code, f"202101{day:02d}", *[close] * 7, 1.0, 1.0, 0.5, batch,
+                           pd.Timestamp(2021, 1, 10, batch, minute)) for batch, code, day, close, minute in rows],
+                         columns=["ts_code", "trade_date", "open", "high", "low", "close", "pre_close", "change",
+                                  "pct_chg", "vol", "amount", "turnover_rate", "batch_id", "landed_at"])
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for i in range(6):
+        path = landing / f"part-{i}.parquet"
+        table[2 * i:2 * i + 2].to_parquet(path, index=False, coerce_timestamps="us")
+        os.utime(path, (1_000_000 + i, 1_000_000 + i))
+    want = sorted(_bars_by_replay(table)[["code", "trade_date", "close"]].itertuples(index=False, name=None))
+    for name, files in (("halves", 1), ("uneven", 4)):
+        got = stream_bars(spark, str(landing), str(tmp_path / name), str(tmp_path / f"{name}-ck"), files).collect()
+        assert sorted((r.code, r.date.strftime("%Y%m%d"), r.close) for r in got) == want
+
+
 def _sentiment_by_replay(events: pd.DataFrame, companies: pd.DataFrame, weights: pd.DataFrame) -> dict:
     """Fold fetch days in order, pooling stored values with each day's distinct payload totals."""
     members = companies[companies["ts_code"].isin(set(weights["con_code"])) & companies["fullname"].notna()]
