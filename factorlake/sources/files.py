@@ -1,27 +1,30 @@
 """Readers and writers for file layouts kept outside the landed Parquet tables.
 
 Per-stock bar CSVs carry the stock code only in their path, quarterly
-statement CSVs carry the fiscal period only in their file name, and pool
-tables keep lists and maps as text cells.  Each reader types these into the
-columns the jobs use; every read is a distributed scan.
+statement CSVs carry kind and fiscal period only in theirs, and pool tables
+keep lists and maps as text cells.  Each reader types these into the columns
+the jobs use.  A bar or statement file is one stock's history or one quarter,
+so a task parses it whole and files may order their columns as they like.
 """
 
 from __future__ import annotations
 
-import re
+from collections.abc import Iterator
 
+import pyarrow as pa
+from pyarrow import csv
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorlake.sources.sinks import BY_CODE_COLUMNS
+from factorlake.sources.statements import METRICS
 
-# The six-digit code of a per-stock bar file: a ``code=<code>`` folder or a ``<code>.csv`` file.
-_CODE_IN_PATH = r".*(?:code=|/)([0-9]{6})(?:\.csv|/[^/]*)$"
-# The fiscal period of a statement file: ``<year>Q<quarter>.csv``.
-_PERIOD_IN_NAME = re.compile(r"^([0-9]{4})Q([1-4])\.csv$")
+# A bar file or its folder is named by code and exchange, such as 600012.SH.csv or code=600012.
+_STOCK = r"/(?:[a-z]+=)?([0-9]{6})(?:\.([A-Z]+))?(?:\.csv|/[^/]*)$"
+# A statement file or its folder is named by the fiscal period and lies in the folder of its kind.
+_QUARTER = r"/([^/]+)/(?:[a-z]+=)?([0-9]{4})Q([1-4])(?:\.csv|/[^/]*)$"
 
-_BAR_TYPES = {"open": "double", "high": "double", "low": "double", "close": "double", "volume": "bigint",
-              "amount": "double", "P_change": "double", "Price_change": "double", "turnoverratio": "double"}
+_BAR_TYPES = {"volume": "bigint"}
 
 
 def _day(text: F.Column) -> F.Column:
@@ -29,77 +32,47 @@ def _day(text: F.Column) -> F.Column:
     return F.coalesce(F.try_to_date(text, "yyyy-MM-dd"), F.try_to_date(text, "yyyyMMdd"))
 
 
-def read_bar_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Bars from a folder of per-stock CSV files with a header, the code taken from each path.
-
-    The files of one folder share one header (the exporter writes a fixed
-    column order); columns are matched by its names, so any such order reads
-    the same.  Returns ``code, date`` and the bar measures present.
-    """
-    raw = (spark.read.option("header", True).option("enforceSchema", False).option("recursiveFileLookup", True)
-           .option("pathGlobFilter", "*.csv").csv(folder))
-    present = [c for c in BY_CODE_COLUMNS if c in raw.columns and c != "date"]
-    return raw.select(
-        F.regexp_extract(F.col("_metadata.file_path"), _CODE_IN_PATH, 1).alias("code"),
-        _day(F.col("date")).alias("date"),
-        *[F.col(c).try_cast(_BAR_TYPES.get(c, "double")).alias(c) for c in present])
-
+def _cells(spark: SparkSession, folder: str, columns: tuple[str, ...]) -> DataFrame:
+    """``path`` and the named columns of all CSV files under ``folder`` as text, NULL where empty or absent."""
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path, content in ((p.as_py(), c.as_buffer()) for b in batches for p, c in zip(*b.columns) if c.as_buffer()):
+            names = csv.open_csv(pa.BufferReader(content)).schema.names
+            table = csv.read_csv(
+                pa.BufferReader(content), parse_options=csv.ParseOptions(newlines_in_values=True),
+                convert_options=csv.ConvertOptions(column_types=dict.fromkeys(names, pa.string()), null_values=[""],
+                                                   strings_can_be_null=True, include_columns=columns,
+                                                   include_missing_columns=True))
+            table = table.add_column(0, "path", pa.array([path] * len(table), pa.string()))
+            for batch in table.to_batches():
+                yield batch.cast(pa.schema([(c, pa.string()) for c in ("path", *columns)]))
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
+             .option("pathGlobFilter", "*.csv").load(folder).select("path", "content"))
+    return files.mapInArrow(parse, ", ".join(f"{c} string" for c in ("path", *columns)))
 
-def _fs(spark: SparkSession, folder: str):
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
-
-
-def _list_files(spark: SparkSession, folder: str) -> list[tuple[str, str]]:
-    """``(name, path)`` of the files directly under ``folder`` (a listing, not a job)."""
-    fs, path = _fs(spark, folder)
-    if not fs.exists(path):
-        return []
-    return sorted((s.getPath().getName(), s.getPath().toString()) for s in fs.listStatus(path) if s.isFile())
 
+def read_bar_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Bars from per-stock CSV files or folders, matched by their header names.
 
-def _first_line(spark: SparkSession, file: str) -> str:
-    """The header line of a text file, read through the cluster's file system (not a job)."""
-    jvm = spark.sparkContext._jvm
-    fs, path = _fs(spark, file)
-    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(path), "UTF-8"))
-    try:
-        return reader.readLine() or ""
-    finally:
-        reader.close()
+    ``code`` and ``exchange`` (NULL where the name has none) come from each path.
+    """
+    path = F.col("path")
+    return _cells(spark, folder, BY_CODE_COLUMNS).select(
+        F.regexp_extract(path, _STOCK, 1).alias("code"), F.nullif(F.regexp_extract(path, _STOCK, 2), F.lit(""))
+        .alias("exchange"), _day(F.col("date")).alias("date"),
+        *[F.col(c).try_cast(_BAR_TYPES.get(c, "double")).alias(c) for c in BY_CODE_COLUMNS if c != "date"])
 
 
 def read_statement_files(spark: SparkSession, root: str,
                          kinds=("profit", "operation", "growth", "debtpay", "cashflow")) -> DataFrame:
-    """Statement items from ``{root}/{kind}/{year}Q{quarter}.csv`` files, stacked like ``fin_statements``.
+    """Statement items from ``{root}/{kind}/{year}Q{quarter}.csv`` files or folders, stacked like ``fin_statements``.
 
-    Every cell is read as text (cleaning happens downstream).  Files of one
-    kind may differ in their header: one scan per header layout, matched by
-    column name.  The period comes from the file name, the kind from the
-    folder.
+    Every cell stays the text it is (cleaning happens downstream); only empty cells are NULL.
     """
-    parts = []
-    for kind in kinds:
-        by_layout: dict[tuple, list[str]] = {}
-        for name, path in _list_files(spark, f"{root.rstrip('/')}/{kind}"):
-            if not _PERIOD_IN_NAME.match(name):
-                continue
-            header = tuple(_first_line(spark, path).split(","))
-            by_layout.setdefault(header, []).append(path)
-        for paths in by_layout.values():
-            df = spark.read.option("header", True).csv(paths)
-            file_name = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1)
-            parts.append(df.select(
-                "*", F.regexp_extract(file_name, _PERIOD_IN_NAME.pattern, 1).cast("int").alias("year"),
-                F.regexp_extract(file_name, _PERIOD_IN_NAME.pattern, 2).cast("int").alias("quarter"),
-                F.lit(kind).alias("kind")))
-    if not parts:
-        return spark.createDataFrame([], "code string, name string, year int, quarter int, kind string")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p, allowMissingColumns=True)
-    return out
+    path, metrics = F.col("path"), tuple(METRICS)
+    kind, year, quarter = (F.regexp_extract(path, _QUARTER, k) for k in (1, 2, 3))
+    return _cells(spark, root, ("code", *metrics)).select(
+        kind.alias("kind"), year.try_cast("int").alias("year"), quarter.try_cast("int").alias("quarter"), "code",
+        *metrics).where(F.col("kind").isin(*kinds))
 
 
 POOL_SCHEMA = {"select_code": "array<string>", "prob": "map<string,double>"}

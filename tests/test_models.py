@@ -131,3 +131,15 @@ def test_nothing_to_learn_from_gives_even_chances():
     x, none = np.ones((3, 2)), np.zeros(3, bool)
     chance, gains, rounds = boosting.boosted(x, none, none, none, boosting.Boosting(0.1, 3))
     assert (chance == 0.5).all() and not gains.any() and rounds == 0
+
+
+def test_auc_over_score_ranges_equals_all_pairs(spark):
+    rng = random.Random(2)
+    rows = [(g, rng.choice([rng.random(), 0.5, 0.25]), rng.random() < 0.4) for g in ("a", "b") for _ in range(3000)]
+    rows += [("one class", 0.5, True), (None, 0.1, True), (None, 0.1, False), (None, 0.2, True)]
+    table = spark.createDataFrame(rows, "g string, s double, t boolean")
+    got = {r.g: (r.auc, r.positives, r.negatives) for r in grouped_auc(table, "g", "s", "t").collect()}
+    assert set(got) == {"a", "b", None}
+    for g, (auc, positives, negatives) in got.items():
+        score, hit = (np.array(c) for c in zip(*[(s, t) for of, s, t in rows if of == g]))
+        assert abs(auc - boosting.auc(score, hit)) < 1e-12 and (positives, negatives) == (hit.sum(), (~hit).sum())
