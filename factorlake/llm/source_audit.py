@@ -39,7 +39,9 @@ def term_counts(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
 
     A term is a run of letters and of characters beyond ASCII; only A to Z become lower case.
     """
-    terms = F.split(F.translate("text", _UPPER, _LOWER), r"[\x00-\x40\x5B-\x60\x7B-\x7F]+")
+    plain = F.length("text") == F.octet_length("text")
+    lower = F.when(plain, F.lower("text")).otherwise(F.translate("text", _UPPER, _LOWER))
+    terms = F.split(lower, r"[\x00-\x40\x5B-\x60\x7B-\x7F]+")
     # no term holds a space, so the last one ends the language
     own = F.transform(F.filter(terms, lambda t: t != ""), lambda t: F.concat(F.col("lang"), F.lit(" "), t))
     texts, spark = _named(docs).select("lang", "source", own.alias("terms")), docs.sparkSession
