@@ -217,6 +217,40 @@ def walk_forward_selection(spark: SparkSession, root: str, first_month: str = FI
     return publish(spark, run, "run_performance", out)
 
 
+def monthly_rebalance(spark: SparkSession, root: str, features_path: str, pools_path: str,
+                      n: int = sel.DEFAULT_PICKS, how: md.Boosting = md.BOOSTED, backup: str | None = None) -> DataFrame:
+    """The live monthly run: what each strategy buys, sells and keeps on the latest selection date.
+
+    Brings the factor table at ``features_path`` up to date, fits on all of
+    its factors, scores the date's cross-section and applies one rotation
+    step to the pools at ``pools_path``.  The new pools are appended there
+    with a backup copy, unless the date is already stored.  ``prob`` and
+    ``score_rank`` are NULL for held codes that may no longer be picked.
+    """
+    rows, factors = all_factor_rows(spark, root, refresh_features(spark, root, features_path))
+    snaps = snapshots_of(spark, root)
+    latest = snaps.where(F.col("select_dt") == F.lit(snaps.select(F.max("select_dt")).scalar()))
+    fitted = md.boosted_scores(md.fit_samples(rows, latest.select("select_dt"), "known_on"), how, factors)
+    scores = fitted.where("part = 'test'").select("code", "select_dt", F.col("prob").alias("score"))
+    candidates = publish(spark, candidates_of(spark, root, scores, latest), "month_candidates")
+    day = latest.select("select_dt").first()[0]
+    stored = read_table(spark, pools_path)
+    pools = sel.advance_pools(stored, sel.top_picks(candidates, latest, n))
+    if stored.where(F.col("select_dt") == F.lit(day)).isEmpty():
+        pools = publish(spark, pools, "pools", pools_path, backup or table_path(spark, "pools_backup"))
+    held = pools.where(F.col("select_dt") < F.lit(day)).groupBy("remarks").agg(
+        F.max_by("select_code", "select_dt").alias("old"))
+    none = F.array().cast("array<string>")
+    both = pools.where(F.col("select_dt") == F.lit(day)).join(held, "remarks", "left").select(
+        "remarks", "select_dt", F.col("select_code").alias("new"), F.coalesce("old", none).alias("old"))
+    rank = F.row_number().over(Window.partitionBy("remarks").orderBy(F.col("score").desc(), "code"))
+    ranked = candidates.select("remarks", "code", F.col("score").alias("prob"), rank.cast("int").alias("score_rank"))
+    return both.select("*", F.explode(F.array_union("old", "new")).alias("code")).select(
+        "remarks", "select_dt", "code", F.when(~F.array_contains("new", F.col("code")), "sell")
+        .when(~F.array_contains("old", F.col("code")), "buy").otherwise("keep").alias("action")).join(
+        ranked, ["remarks", "code"], "left").select("remarks", "select_dt", "code", "action", "prob", "score_rank")
+
+
 def _union(frames):
     out = frames[0]
     for f in frames[1:]:
