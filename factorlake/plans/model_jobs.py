@@ -150,9 +150,12 @@ DEPTHS = (6, 8, 10, 12, 14)
 
 
 def search_depth(spark: SparkSession, root: str, select_dt=None, depths=DEPTHS) -> DataFrame:
-    """Validation AUC of the boosted model per tree depth; the best (smallest on ties) is chosen."""
+    """Validation AUC of the boosted model per tree depth; the best (smallest on ties) is chosen.
+
+    All depths use the quicker rate of the monthly fits, so that only depth differs.
+    """
     samples = publish(spark, _samples(spark, root, select_dt), "depth_samples")
-    scored = _union([md.boosted_scores(samples, replace(md.BOOSTED, depth=depth)).where("part = 'valid'").select(
+    scored = _union([md.boosted_scores(samples, replace(md.MONTHLY_BOOSTED, depth=depth)).where("part = 'valid'").select(
         F.lit(depth).alias("depth"), "prob", (F.col("target") > 0).alias("t")) for depth in depths])
     best = Window.orderBy(F.col("auc").desc(), F.col("depth"))
     return grouped_auc(scored, "depth", "prob", "t").select(
