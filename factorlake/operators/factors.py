@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from factorlake.functions.frames import (by_code, frame_count, full_avg_of, full_stddev_pop_of, full_stddev_samp,
@@ -44,15 +44,15 @@ def price_factors(bars: DataFrame) -> DataFrame:
                        "close", "open", "high", "low", "volume", "amount")
 
 
-def momentum_columns(months=MONTHS) -> list[Column]:
+def momentum_columns(months=MONTHS, window: WindowSpec | None = None) -> list[Column]:
     """``momentum_return_{m}m = (close - p) / p`` with ``p`` the close ``22m - 1`` rows back.
 
     A one-month momentum thus spans 21 price changes; NULL while the stock
-    has fewer earlier rows.
+    has fewer earlier rows.  ``window`` defaults to each stock's rows by date.
     """
     out = []
     for m in months:
-        past = F.lag("close", _w(m) - 1).over(by_code())
+        past = F.lag("close", _w(m) - 1).over(window or by_code())
         out.append(F.try_divide(F.col("close") - past, past).alias(f"momentum_return_{m}m"))
     return out
 

@@ -25,11 +25,14 @@ def eligible_candidates(scores: DataFrame, members: DataFrame, blacklist: DataFr
     """``remarks, select_dt, code, score``: scored members of each strategy's index, not blocked.
 
     ``scores`` has ``code, select_dt, score`` (no NULL scores); ``members``
-    has ``index_name, select_dt, code``; ``blacklist`` has ``code``.
+    has ``index_name, select_dt, code``; ``blacklist`` has ``code``.  With a
+    column ``first_added`` a code is blocked from that day on, else always.
     """
-    eligible = (scores.join(members, ["code", "select_dt"])
-                .join(F.broadcast(strategy_table.select("remarks", "index_name")), "index_name")
-                .join(blacklist.select("code"), "code", "left_anti"))
+    blocked = scores["code"] == blacklist["code"]
+    if "first_added" in blacklist.columns:
+        blocked &= blacklist["first_added"] <= scores["select_dt"]
+    eligible = (scores.join(blacklist, blocked, "left_anti").join(members, ["code", "select_dt"])
+                .join(F.broadcast(strategy_table.select("remarks", "index_name")), "index_name"))
     return eligible.select("remarks", "select_dt", "code", "score")
 
 

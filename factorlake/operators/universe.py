@@ -52,7 +52,8 @@ def snapshot_intervals(membership: DataFrame) -> DataFrame:
 def membership_asof(membership: DataFrame, dates: DataFrame) -> DataFrame:
     """``index_name, date, code``: members of the latest whole snapshot on or before each date.
 
-    ``dates`` has a ``date`` column (optionally more keys).  A code absent
+    ``dates`` has a ``date`` column (optionally more keys); further columns of
+    ``membership``, such as a weight, are kept.  A code absent
     from the latest snapshot is not a member even if an earlier one held it;
     dates before an index's first snapshot give no rows.  The interval table
     is broadcast into a range join with the dates, then equi-joined to the
@@ -63,7 +64,7 @@ def membership_asof(membership: DataFrame, dates: DataFrame) -> DataFrame:
     i = intervals.alias("i")
     in_force = d.join(i, (F.col("d.date") >= F.col("i.snap_date")) &
                       (F.col("i.next_snap").isNull() | (F.col("d.date") < F.col("i.next_snap"))))
-    members = membership.select("index_name", F.col("date").alias("snap_date"), "code")
+    members = membership.withColumnRenamed("date", "snap_date")
     return (in_force.select(*[F.col(f"d.{c}") for c in dates.columns], "i.index_name", "i.snap_date")
             .join(members, ["index_name", "snap_date"])
             .drop("snap_date"))
