@@ -57,7 +57,8 @@ class Merger:
         self.rules = {(vocabulary[a], vocabulary[b]): (rank, vocabulary[a.removesuffix(self.end) + b])
                       for rank, (a, b) in enumerate(model["merges"])}
         self.special = {t["content"]: t["id"] for t in described["added_tokens"]}
-        self.tokens = {i: t for t, i in [*vocabulary.items(), *self.special.items()]}
+        tokens = {i: t for t, i in [*vocabulary.items(), *self.special.items()]}
+        self.tokens = np.array([tokens.get(i, "") for i in range(max(tokens) + 1)], object)
         self.at_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         own = b"".join(map(self.word, _PROBE.split()))
         if np.frombuffer(own, "<u4").tolist() != self.library.encode(_PROBE, add_special_tokens=False).ids:
@@ -83,21 +84,28 @@ class Merger:
                     heappush(waiting, (rules[pair], first))
         return [i for i in ids if i is not None]
 
-    def word(self, word: str) -> bytes:
-        """The packed ids of a text without spaces, tabs and line breaks."""
+    def parts(self, word: str) -> list[str]:
+        """A text without spaces, tabs and line breaks, cut where no pair may be joined; special tokens stay whole."""
         if self.at_special and self.at_special.search(word):
-            pieces = self.at_special.split(word)
-            return b"".join(np.array([self.special[p]], "<u4").tobytes() if p in self.special else self.word(p)
-                            for p in pieces if p)
+            return [part for piece in self.at_special.split(word) if piece
+                    for part in ([piece] if piece in self.special else self.parts(piece))]
         if word.isascii() and word.isprintable():
-            parts = _ASCII_PARTS.findall(word.lower())
-        else:
-            parts = [p for p, _ in self.library.pre_tokenizer.pre_tokenize_str(self.library.normalizer.normalize_str(word))]
-        return np.array([i for p in parts for i in self._merged(p)], "<u4").tobytes()
+            return _ASCII_PARTS.findall(word.lower())
+        return [p for p, _ in self.library.pre_tokenizer.pre_tokenize_str(self.library.normalizer.normalize_str(word))]
+
+    def part(self, part: str) -> bytes:
+        """The packed ids of one of the :meth:`parts` of a word."""
+        return np.array([self.special[part]] if part in self.special else self._merged(part), "<u4").tobytes()
+
+    def word(self, word: str) -> bytes:
+        """The packed ids of a text without spaces, tabs and line breaks."""
+        return b"".join(map(self.part, self.parts(word)))
 
-    def shown(self, packed: bytes) -> str:
-        """Decoded ids: their tokens, parted by spaces."""
-        return " ".join([self.tokens[i] for i in np.frombuffer(packed, "<u4").tolist()])
+    def shown(self, packed: list[bytes]) -> list[str]:
+        """Decoded ids: the tokens of each item, parted by spaces."""
+        tokens = self.tokens[np.frombuffer(b"".join(packed), "<u4")].tolist()
+        ends = np.cumsum([0, *(len(p) // 4 for p in packed)]).tolist()
+        return [" ".join(tokens[a:b]) for a, b in pairwise(ends)]
 
 
 @lru_cache(maxsize=1)
@@ -108,7 +116,7 @@ def _merger(source: str) -> Merger:
 def frequent_words(docs: DataFrame, source: str, text: str = "text", most: int = LEXICON_WORDS) -> dict[bytes, bytes]:
     """The ``most`` frequent words of all texts with their ids; words of ASCII characters in lower case."""
     word = F.explode(F.split(F.col(text), "[ \\t-\\r]+"))
-    plain = F.when(F.col("word").rlike(r"^[\x00-\x7F]*$"), F.lower("word")).otherwise(F.col("word"))
+    plain = F.when(F.length("word") == F.octet_length("word"), F.lower("word")).otherwise(F.col("word"))
     counts = docs.select(word.alias("word")).groupBy(plain.alias("word")).count()
     counts = counts.filter(F.length("word").between(1, WORD_CHARS))
     for special in _merger(source).special:
@@ -132,13 +140,22 @@ def share_lexicon(docs: DataFrame, source: str, text: str = "text", most: int =
 
 
 def _encoded(batches: Iterator[pa.RecordBatch], source: str, name: str) -> Iterator[tuple]:
-    """Each block of rows with its texts' words and the packed ids of each different word."""
+    """Each block of rows with its texts' words and the packed ids of each different word.
+
+    Words that the lexicon lacks are cut into parts, many of which it holds as words of their own.
+    """
     merger, frequent = _merger(source), lexicon.shared(name)
     for batch in blocks(batches):
         texts = [(t or "").encode().split() for t in batch.column("text").to_pylist()]
         different = list(set().union(*texts))
         found = frequent.find([w.lower() if w.isascii() else w for w in different])
-        yield batch, texts, {w: merger.word(w.decode()) if ids is None else ids for w, ids in zip(different, found)}
+        ids = dict(zip(different, found))
+        unseen = {w: merger.parts(w.decode()) for w, held in ids.items() if held is None}
+        parts = list(set().union(*unseen.values()))
+        held = frequent.find([p.encode() if p.isascii() else b"" for p in parts])
+        merged = {p: merger.part(p) if known is None else known for p, known in zip(parts, held)}
+        ids.update((w, b"".join([merged[p] for p in own])) for w, own in unseen.items())
+        yield batch, texts, ids
 
 
 def encode(docs: DataFrame, source: str, name: str, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -158,7 +175,7 @@ def decode(encoded: DataFrame, source: str, key: str = "doc_id") -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         merger = _merger(source)
         for batch in batches:
-            texts = [merger.shown(np.array(i or [], "<u4").tobytes()) for i in batch.column("ids").to_pylist()]
+            texts = merger.shown([np.array(i or [], "<u4").tobytes() for i in batch.column("ids").to_pylist()])
             yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(texts, pa.string())], names=[key, "text"])
     rows = encoded.select(F.col(key).alias("key"), "ids")
     return rows.mapInArrow(run, f"`{key}` {rows.schema['key'].dataType.simpleString()}, text string")
@@ -173,7 +190,7 @@ def encode_digests(docs: DataFrame, source: str, name: str, text: str = "text",
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         merger = _merger(source)
         for batch, texts, ids in _encoded(batches, source, name):
-            shown = {w: merger.shown(i) for w, i in ids.items()}
+            shown = dict(zip(ids, merger.shown(list(ids.values()))))
             packed = [b"".join([ids[w] for w in words]) for words in texts]
             decoded = (" ".join([s for w in words if (s := shown[w])]) for words in texts)
             yield pa.RecordBatch.from_arrays(
