@@ -62,12 +62,15 @@ def refresh_features(spark: SparkSession, root: str, stored_path: str, out: str
     return publish(spark, refreshed.sortWithinPartitions("code", "date"), "features", out or stored_path)
 
 
-def standardize_features(spark: SparkSession, root: str) -> DataFrame:
-    """The factor table scaled for modelling, with industry-relative ROE and rolling beta."""
+def standardize_features(spark: SparkSession, root: str, to_date: bool = False) -> DataFrame:
+    """The factor table scaled for modelling, with industry-relative ROE and rolling beta.
+
+    With ``to_date`` each day is scaled only by what came before it and that day.
+    """
     t = tables(spark, root)
     features = factor_table_of(spark, root)
     beta = fx.rolling_beta(bars_of(spark, root), benchmark_returns(t.index_bars, BROAD_EQUAL_WEIGHT_INDEX))
-    return ft.standardize(features, beta)
+    return (ft.standardize_to_date if to_date else ft.standardize)(features, beta)
 
 
 def model_table(spark: SparkSession, root: str) -> DataFrame:
