@@ -12,7 +12,6 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 VERSION_COLUMN = "version"
 
@@ -44,17 +43,26 @@ def publish_table(df: DataFrame, table_path: str, backup_path: str | None = None
 
 
 def read_table(spark: SparkSession, table_path: str, version: str | None = None) -> DataFrame:
-    """The current (latest) version of a published table, or a named version."""
-    versions = spark.read.option("basePath", table_path).parquet(table_path)
+    """The current (latest) version of a published table, or a named version; no other version is opened."""
     if version is None:
-        version = versions.agg(F.max(VERSION_COLUMN)).first()[0]
-    return versions.where(F.col(VERSION_COLUMN) == version).drop(VERSION_COLUMN)
+        versions = table_versions(spark, table_path)
+        if not versions:
+            raise FileNotFoundError(f"no published version under {table_path}")
+        version = versions[-1]
+    return spark.read.parquet(f"{table_path.rstrip('/')}/{VERSION_COLUMN}={version}")
 
 
 def table_versions(spark: SparkSession, table_path: str) -> list[str]:
-    """Version names of a published table, oldest first."""
-    rows = spark.read.parquet(table_path).select(VERSION_COLUMN).distinct().collect()
-    return sorted(r[0] for r in rows)
+    """Names of the wholly written versions of a published table, oldest first.
+
+    Spark marks a folder as done with its last step, so a version whose
+    writing failed or still goes on is left out.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    root = path(table_path)
+    files = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    folders = [entry.getPath() for entry in files.globStatus(path(root, f"{VERSION_COLUMN}=*")) or []]
+    return sorted(f.getName().partition("=")[2] for f in folders if files.exists(path(f, "_SUCCESS")))
 
 
 BY_CODE_COLUMNS = ("date", "open", "high", "low", "close", "volume", "amount", "P_change",
