@@ -50,6 +50,25 @@ def test_planted_signal_is_recovered(spark):
         assert 0.0 <= low <= high <= 1.0
 
 
+def test_forest_grows_all_its_trees_over_all_rows_in_many_tasks(spark):
+    rows = _planted(spark)
+    train, asked = rows.where("NOT is_valid"), rows.where("is_valid")
+    for how in (md.FOREST, replace(md.FOREST, trees=60, part_rows=500)):  # one part and several
+        got = md.forest_scores(train, asked, how).persist()
+        assert got.count() == asked.count()
+        assert _auc(got.join(asked, ["code", "date"])) > 0.9
+        assert got.where("prob BETWEEN 0 AND 1").count() == asked.count()
+
+
+def test_forest_trees_split_like_exact_search():
+    rng = np.random.default_rng(3)
+    x, weight = rng.integers(0, 9, (400, 3)).astype(float), rng.poisson(1, 400).astype(float)
+    y = ((x[:, 1] > 4) & (x[:, 0] > 2)).astype(float)
+    cells, width = boosting._cells(x, weight > 0), np.arange(3)
+    grown = boosting._tree(cells, np.flatnonzero(weight), weight * y, weight, width, 2, np.zeros(3), 1.0, 0.0)
+    assert (grown == y).all()
+
+
 def test_importance_sums_to_one_with_distinct_ranks(spark, small):
     imp = model_jobs.feature_importance(spark, small).toPandas()
     assert sorted(imp["feature"]) == sorted(MODEL_FACTORS)
