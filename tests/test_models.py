@@ -69,6 +69,23 @@ def test_forest_trees_split_like_exact_search():
     assert (grown == y).all()
 
 
+def test_tree_sums_each_row_once_at_most_per_level():
+    """A boosted round on many factors adds up the smaller of two sibling nodes only."""
+    rng, seen = np.random.default_rng(5), []
+    cells = rng.integers(0, boosting.BINS, (6, 4000)).astype(np.int16)
+    slope, rows, sums = rng.normal(size=4000), np.arange(4000), boosting._sums
+
+    def counted(cells, rows, *more):
+        seen.append(rows.size)
+        return sums(cells, rows, *more)
+    boosting._sums = counted
+    try:
+        boosting._tree(cells, rows, slope, np.full(4000, 0.25), np.arange(6), 4, np.zeros(6))
+    finally:
+        boosting._sums = sums
+    assert seen[0] == 4000 and len(seen) == 4 and max(seen[1:]) <= 2000
+
+
 def test_importance_sums_to_one_with_distinct_ranks(spark, small):
     imp = model_jobs.feature_importance(spark, small).toPandas()
     assert sorted(imp["feature"]) == sorted(MODEL_FACTORS)
