@@ -1,11 +1,11 @@
 """Quality rules: text statistics and a perplexity band for each language.
 
-A character n-gram model with modified Kneser-Ney smoothing is counted over all
-documents.  Characters fall into 64 classes, so the model has at most 64 ** 4
-entries, however large the corpus: it is kept as sorted n-gram codes with their
-counts, and sent to every task.  A document whose perplexity lies outside its
-language's band, set by that language's own quartiles, is rejected: text far
-above the band does not look like the language, text far below repeats itself.
+A byte n-gram model with modified Kneser-Ney smoothing is counted over all
+documents and grows with them.  Its most frequent n-grams are sent to every
+task as arrays; the probabilities of the others are joined to the documents
+that hold them.  A document whose perplexity lies outside its language's band,
+set by that language's own quartiles, is rejected: text far above the band does
+not look like the language, text far below repeats itself.
 
 Words are runs without white space.  Null and empty texts have no words and
 fail the base rules.  A null language is a language of its own.  Repeated rows
@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,46 +26,31 @@ from factorlake.llm.text import blocks, lines, mix, shingle_hashes, span_hashes,
 from factorlake.session import checkpoint_dir
 
 ORDER = 4
-CLASSES = 64
 SYMBOLS = b"#*$%&|<>"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 #: A band reaches so many interquartile ranges beyond the quartiles, but at least ``MIN_MARGIN`` nats.
 BAND_WIDTH = 3.0
 MIN_MARGIN = 0.12
+#: So many n-grams are held by every task; rarer ones are joined.
+HELD_NGRAMS = 1 << 20
 
-
-def _classes() -> np.ndarray:
-    """Class of each UTF-8 byte: letters, digits, white space, marks, and bytes of other scripts in 16 groups."""
-    of = np.full(256, 47, np.int32)
-    of[97:123] = np.arange(26)
-    of[65:91] = 26 + np.arange(26) % 6
-    of[48:58] = 32
-    of[[32, 9]] = 33
-    of[[10, 11, 12, 13]] = 34
-    for k, group in enumerate((b".,;:", b"!?", b"'\"()-[]", *(bytes([s]) for s in SYMBOLS))):
-        of[list(group)] = 36 + k
-    of[192:] = 48 + np.arange(64) % 4
-    of[128:192] = 52 + np.arange(64) % 12
-    return of
-
-
-_CLASS = _classes()
-_FIRST_MARK, _FIRST_OTHER = 36, 48
+_IS_MARK = np.array([b < 128 and not bytes([b]).isalnum() and b not in b" \t\n\v\f\r" for b in range(256)])
 
 
 def ngrams(data: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The codes of each row's n-grams in order, and the row offsets of these codes.
 
-    A mark that is repeated at once counts once, so long rules of marks don't look like easy text.
+    A code is the n-gram's bytes read as one number.  A mark that is repeated at once counts once, so long rules of
+    marks don't look like easy text.
     """
-    code = _CLASS[data]
-    once = np.ones(code.size, bool)
-    once[1:] = (code[1:] != code[:-1]) | (code[1:] < _FIRST_MARK) | (code[1:] >= _FIRST_OTHER)
-    code, rows = code[once], np.concatenate([[0], np.cumsum(once)])[rows]
+    once = np.ones(data.size, bool)
+    once[1:] = (data[1:] != data[:-1]) | ~_IS_MARK[data[1:]]
+    once[rows[:-1][rows[:-1] < data.size]] = True
+    code, rows = data[once].astype(np.uint32), np.concatenate([[0], np.cumsum(once)])[rows]
     if code.size < ORDER:
-        return np.empty(0, np.int32), np.zeros(rows.size, np.int64)
-    full = (code[:-3] << 18) | (code[1:-2] << 12) | (code[2:-1] << 6) | code[3:]
+        return np.empty(0, np.uint32), np.zeros(rows.size, np.int64)
+    full = (code[:-3] << 24) | (code[1:-2] << 16) | (code[2:-1] << 8) | code[3:]
     inside = np.ones(full.size, bool)
     for back in range(1, ORDER):
         crossing = rows[1:-1] - back
@@ -74,48 +60,96 @@ def ngrams(data: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def count_ngrams(docs: DataFrame) -> DataFrame:
-    """``code`` and ``count`` of every character n-gram of all texts, summed per task before the shuffle."""
+    """``code`` and ``count`` of every byte n-gram of all texts, summed per task before the shuffle."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(CLASSES ** ORDER, np.uint32)  # of one task's input
+        found, counts = np.empty(0, np.uint32), np.empty(0, np.int64)  # of one task's input
         for batch in blocks(batches):
-            codes, _ = ngrams(*utf8(batch.column("text")))
-            np.add.at(counts, codes, np.uint32(1))
-        found = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), pa.array(counts[found].astype(np.int64))],
-                                         names=["code", "count"])
-    return docs.select("text").mapInArrow(run, "code int, count long").groupBy("code").agg(
+            codes, times = np.unique(ngrams(*utf8(batch.column("text")))[0], return_counts=True)
+            both, times = np.concatenate([found, codes]), np.concatenate([counts, times])
+            order = np.argsort(both, kind="stable")
+            first = _firsts(both[order])
+            found, counts = both[order][first], np.add.reduceat(times[order], first) if first.size else times
+        yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64)), pa.array(counts)], names=["code", "count"])
+    return docs.select("text").mapInArrow(run, "code long, count long").groupBy("code").agg(
         F.sum("count").alias("count"))
 
 
-def _smoothed(counts: np.ndarray, lower: np.ndarray) -> np.ndarray:
-    """Interpolated modified Kneser-Ney probabilities; rows are contexts, columns the next class."""
-    n1, n2, n3, n4 = (max(1, int((counts == k).sum())) for k in (1, 2, 3, 4))
+def _firsts(ordered: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins."""
+    return np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])[:ordered.size])
+
+
+def _cuts(ones: int, twos: int, threes: int, fours: int) -> np.ndarray:
+    """What smoothing takes off counts of 0, 1, 2 and 3 or more, from how many n-grams have a count of 1, 2, 3 and 4."""
+    n1, n2, n3, n4 = (max(1, n) for n in (ones, twos, threes, fours))
     y = n1 / (n1 + 2 * n2)
-    cuts = np.array([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], np.float32)
-    cuts = cuts.clip([0, .1, .1, .1], [0, .95, 1.9, 2.8]).astype(np.float32)
-    out = np.empty(counts.shape, np.float32)
-    for at in range(0, counts.shape[0], lower.shape[0]):  # contexts that differ in their first class only
-        own = counts[at:at + lower.shape[0]]
-        cut, total = cuts[np.minimum(own, 3).astype(np.int8)], own.sum(1, keepdims=True, dtype=np.float64)
-        spare = np.where(total > 0, cut.sum(1, keepdims=True) / np.maximum(total, 1), np.float32(1))
-        out[at:at + lower.shape[0]] = (own.astype(np.float32) - cut) / np.maximum(total, 1) + spare * lower
-    return out
-
-
-def _log_probabilities(codes: bytes, counts: bytes) -> np.ndarray:
-    """Natural log probability of every n-gram code, from the sorted codes seen and their counts."""
-    full = np.zeros(CLASSES ** ORDER, np.float32)  # exact for the small counts that smoothing tells apart
-    full[np.frombuffer(codes, np.int32)] = np.frombuffer(counts, np.int64)
-    full = full.reshape(-1, CLASSES)
-    # a shorter n-gram counts the different classes seen before it
-    levels = [full]
-    while levels[-1].shape[0] > 1:
-        longer = levels[-1].reshape(CLASSES, -1, CLASSES)
-        levels.append((longer > 0).sum(0, dtype=np.int32))
-    prob = np.full((1, CLASSES), 1 / CLASSES, np.float32)
-    for level in reversed(levels):
-        prob = _smoothed(level, prob)
-    return np.log(prob, out=prob).ravel()
+    cuts = np.array([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3])
+    return cuts.clip([0, .1, .1, .1], [0, .95, 1.9, 2.8])
+
+
+def _cuts_of(counts: np.ndarray) -> np.ndarray:
+    return _cuts(*(int((counts == k).sum()) for k in (1, 2, 3, 4)))
+
+
+def _smoothed(codes: np.ndarray, counts: np.ndarray, cuts: np.ndarray, lower: np.ndarray) -> np.ndarray:
+    """Interpolated modified Kneser-Ney probabilities of sorted codes, with all n-grams of each context among them.
+
+    ``lower`` holds the probability of each n-gram without its first byte.
+    """
+    first = _firsts(codes >> 8)
+    size = np.diff(np.append(first, codes.size))
+    cut = cuts[np.minimum(counts, 3)]
+    total = np.repeat(np.add.reduceat(counts.astype(np.float64), first), size)
+    return (counts - cut + np.repeat(np.add.reduceat(cut, first), size) * lower) / total
+
+
+def _pair_probabilities(pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The probability of each byte after each other, by pair code, from the sorted pairs seen and their counts."""
+    single, of, kinds = np.unique(pairs & 0xFF, return_inverse=True, return_counts=True)
+    lower = _smoothed(single, kinds, _cuts_of(kinds), np.full(single.size, 1 / 256))
+    table = np.zeros(1 << 16)
+    table[pairs] = _smoothed(pairs, counts, _cuts_of(counts), lower[of])
+    return table
+
+
+def _log_probabilities(codes: bytes, counts: bytes, cuts: tuple[np.ndarray, np.ndarray] | None = None,
+                       pairs: np.ndarray | None = None) -> np.ndarray:
+    """Natural log probability of each n-gram, from the sorted codes and their counts.
+
+    All n-grams with the same two middle bytes must be given together.  ``cuts`` (for whole n-grams and for their last
+    three bytes) and ``pairs`` describe the whole model; without them, the given n-grams are the whole model.
+    """
+    code, count = np.frombuffer(codes, np.uint32), np.frombuffer(counts, np.int64)
+    # a shorter n-gram counts the different bytes seen before it
+    triples, of, kinds = np.unique(code & 0xFFFFFF, return_inverse=True, return_counts=True)
+    if cuts is None or pairs is None:
+        cuts = _cuts_of(count), _cuts_of(kinds)
+        pairs = _pair_probabilities(*np.unique(triples & 0xFFFF, return_counts=True))
+    lower = _smoothed(triples, kinds, cuts[1], pairs[triples & 0xFFFF])
+    return np.log(_smoothed(code, count, cuts[0], lower[of]))
+
+
+def ngram_model(docs: DataFrame) -> DataFrame:
+    """``code``, ``count`` and ``log_p``, the natural log probability of its last byte, of every n-gram of all texts."""
+    checkpoint_dir(docs.sparkSession)
+    counts = count_ngrams(docs).checkpoint()
+    triples = counts.groupBy(F.col("code").bitwiseAND(0xFFFFFF).alias("code")).agg(F.count("*").alias("count"))
+    cuts = tuple(_cuts(*table.agg(*[F.count_if(F.col("count") == k) for k in (1, 2, 3, 4)]).first())
+                 for table in (counts, triples))
+    seen = triples.groupBy(F.col("code").bitwiseAND(0xFFFF).alias("code")).agg(  # 65,536 pairs at most
+        F.count("*").alias("count")).toPandas().sort_values("code")
+    pairs = _pair_probabilities(seen["code"].to_numpy(np.int64), seen["count"].to_numpy(np.int64)) if len(seen) else None
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        given = [b for b in batches if b.num_rows]
+        if given:
+            part = pa.Table.from_batches(given).sort_by("code")
+            code, count = part["code"].to_numpy(), part["count"].to_numpy()
+            log_p = _log_probabilities(code.astype(np.uint32).tobytes(), count.tobytes(), cuts, pairs)
+            yield pa.RecordBatch.from_arrays([pa.array(code), pa.array(count), pa.array(log_p)],
+                                             names=["code", "count", "log_p"])
+    middle = F.shiftright("code", 8).bitwiseAND(0xFFFF)
+    return counts.repartition(middle).mapInArrow(run, "code long, count long, log_p double")
 
 
 def repeated(keys: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -163,25 +197,36 @@ def measured(docs: DataFrame) -> DataFrame:
 
     Surprise is the logarithm of perplexity; it is null for texts shorter than one n-gram.
     """
-    model = count_ngrams(docs).toPandas().sort_values("code")
-    shared = docs.sparkSession.sparkContext.broadcast(
-        (model["code"].to_numpy(np.int32).tobytes(), model["count"].to_numpy(np.int64).tobytes()))
+    model = ngram_model(docs)
+    held = model.orderBy(F.col("count").desc(), "code").limit(HELD_NGRAMS + 1).toPandas()
+    some_left = len(held) > HELD_NGRAMS
+    held = held[:HELD_NGRAMS]
+    shared = docs.sparkSession.sparkContext.broadcast((held["code"].to_numpy(np.uint32), held["log_p"].to_numpy(np.float64)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = _log_probabilities(*shared.value)
+        known, log_p = pa.array(shared.value[0]), np.append(shared.value[1], 0.0)
         for batch in blocks(batches):
             data, rows = utf8(batch.column("text"))
             counts = statistics(data, rows)
             codes, first = ngrams(data, rows)
-            total = np.concatenate([[0], np.cumsum(table[codes], dtype=np.float64)])
-            size = np.diff(first)
-            surprise = -np.diff(total[first]) / np.maximum(size, 1)
+            at = pc.fill_null(pc.index_in(pa.array(codes), value_set=known), len(known)).to_numpy()
+            total = np.concatenate([[0], np.cumsum(log_p[at])])
+            rare = at == len(known)
+            upto = np.concatenate([[0], np.cumsum(rare)])[first]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("version"), batch.column("lang"), *(pa.array(counts[m], pa.int64()) for m in _MEASURES),
-                 pa.array(surprise, mask=size == 0)], names=["doc_id", "version", "lang", *_MEASURES, "surprise"])
+                 pa.array(np.diff(first)), pa.array(np.diff(total[first])),
+                 pa.ListArray.from_arrays(pa.array(upto.astype(np.int32)), pa.array(codes[rare].astype(np.int64)))],
+                names=["doc_id", "version", "lang", *_MEASURES, "size", "log_p", "rare"])
     columns = ", ".join(f"{m} long" for m in _MEASURES)
-    return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), F.col("lang").cast("string"), "text").mapInArrow(
-        run, f"doc_id long, version long, lang string, {columns}, surprise double")
+    found = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), F.col("lang").cast("string"), "text").mapInArrow(
+        run, f"doc_id long, version long, lang string, {columns}, size long, log_p double, rare array<long>")
+    if some_left:
+        found = found.withColumn("row", F.monotonically_increasing_id()).checkpoint()
+        others = found.select("row", F.explode("rare").alias("code")).join(
+            model.select("code", F.col("log_p").alias("rare_p")), "code").groupBy("row").agg(F.sum("rare_p").alias("rare_p"))
+        found = found.join(others, "row", "left").withColumn("log_p", F.col("log_p") + F.coalesce("rare_p", F.lit(0.0)))
+    return found.select("doc_id", "version", "lang", *_MEASURES, F.try_divide(-F.col("log_p"), "size").alias("surprise"))
 
 
 def verdicts(docs: DataFrame, band_width: float = BAND_WIDTH, min_margin: float = MIN_MARGIN) -> DataFrame:

@@ -183,6 +183,22 @@ def test_shares_of_very_frequent_ngrams_stay_apart():
     assert np.allclose(np.exp(table[:2]), [0.75, 0.25], atol=1e-4)
 
 
+def test_different_texts_never_share_an_ngram(spark):
+    # made-up texts: digits, capitals and other scripts in place of each other
+    texts = ["2024 1999 2024", "AGMS BHNT AGMS", "Größe 日本語 größe", "ab", "", None]
+    want = Counter(int.from_bytes(raw[i:i + 4]) for raw in ((t or "").encode() for t in texts) for i in range(len(raw) - 3))
+    found = quality.count_ngrams(spark.createDataFrame([(t,) for t in texts], "text string"))
+    assert {r["code"]: r["count"] for r in found.collect()} == want
+
+
+def test_rare_ngrams_count_in_full(docs, monkeypatch):
+    whole = {(r.doc_id, r.version): r.surprise for r in quality.measured(docs).collect()}
+    monkeypatch.setattr(quality, "HELD_NGRAMS", 20)
+    part = quality.measured(docs).collect()
+    assert len(part) == docs.count()
+    assert all(r.surprise == pytest.approx(whole[r.doc_id, r.version], abs=1e-9) for r in part)
+
+
 def test_symbol_noise_leaves_the_band(spark):
     # made-up noise: every word is followed by symbols
     known = _words(1, 60).split()
