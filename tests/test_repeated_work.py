@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from factorlake.operators import diagnostics
+from factorlake.operators import diagnostics, models
 from factorlake.operators import factors as fx
 
 BAR = "code string, date date, P_change double, turnoverratio double, holding_return double"
@@ -35,3 +35,10 @@ def test_returns_are_ranked_before_the_factors_are_told_apart(spark):
     returns = bars.select("month", F.col("date").alias("select_dt"), "code", "holding_return")
     above = _plan(diagnostics.factor_ic(factors, returns)).split("Expand")[0]
     assert "holding_return" not in above
+
+
+def test_a_row_is_drawn_by_one_hash_for_all_dates(spark):
+    rows = _bars(spark).withColumn("label", F.lit(1))
+    dates = rows.select(F.col("date").alias("select_dt"))
+    joins = [line for line in _plan(models.fit_samples(rows, dates)).splitlines() if "Join" in line]
+    assert joins and not [line for line in joins if "xxhash64" in line]
