@@ -78,13 +78,17 @@ def daily_panel(bars: DataFrame, days: DataFrame, companies: DataFrame, index_we
     size is under the threshold; the sentiment join is a shuffle on
     (code, date).
     """
+    spark = bars.sparkSession
+    # prices, amounts and volatilities are each read from the clean bars, and both breadths from the flags
+    bars = publish(spark, bars.select("code", "ts_code", "date", "open", "high", "low", "close", "volume", "amount"),
+                   "panel_bars")
     members = index_weights.select(F.col("con_code").alias("ts_code")).distinct()
     delisted = companies.where(F.col("list_status") == "D").select("ts_code")
     member_bars = bars.join(members, "ts_code", "left_semi")
     filled = panel.fill_suspensions(member_bars, days, delisted)
     if since is not None:
         filled = filled.where(F.col("date") >= F.lit(since).cast("date"))
-    flags = market.volatility_flags(bars)
+    flags = publish(spark, market.volatility_flags(bars), "panel_flags")
     industry = company_industry(companies)
     liquidity = market.market_liquidity(bars, F.lit(companies.count()))
     breadth = market.market_breadth(flags)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from factorlake.operators import diagnostics, models
 from factorlake.operators import factors as fx
+from factorlake.plans import market_jobs
 
 BAR = "code string, date date, P_change double, turnoverratio double, holding_return double"
 
@@ -42,3 +43,16 @@ def test_a_row_is_drawn_by_one_hash_for_all_dates(spark):
     dates = rows.select(F.col("date").alias("select_dt"))
     joins = [line for line in _plan(models.fit_samples(rows, dates)).splitlines() if "Join" in line]
     assert joins and not [line for line in joins if "xxhash64" in line]
+
+
+def test_volatilities_are_computed_once_for_the_market_and_the_industries(spark):
+    days = [dt.date(2020, 1, 1) + dt.timedelta(n) for n in range(30)]
+    bars = spark.createDataFrame(
+        [("000001", "000001.SZ", day, *[10.0 + (n % 4) ** 2] * 4, 100, 5.0) for n, day in enumerate(days)],
+        "code string, ts_code string, date date, open double, high double, low double, close double, volume long, amount double")
+    panel = market_jobs.daily_panel(
+        bars, bars.select("date"), spark.createDataFrame([("000001.SZ", "Banks", "L")], "ts_code string, industry string, list_status string"),
+        spark.createDataFrame([("000001.SZ",)], "con_code string"), spark.createDataFrame([], "code string, date date, grades double"))
+    assert "stddev_samp" not in _plan(panel)
+    rows = panel.orderBy("date").collect()
+    assert len(rows) == 30 and rows[3]["mkt_volatility"] is None and rows[-1]["mkt_volatility"] == rows[-1]["ind_volatility"]
